@@ -32,9 +32,22 @@ def money_sum_where(cond: Column, c) -> Column:
     return money_sum(F.when(cond, _col(c)))
 
 
-def money_avg(c) -> Column:
+def half_up_quotient_sql(num: str, den: str) -> str:
+    """SQL for ``num / den`` rounded half away from zero, in integer arithmetic.
+
+    Decimal division would first round to six places and then to the wanted
+    places, which can round twice; integral ``div`` rounds exactly once.
+    """
+    return (f"CASE WHEN ({den}) = 0 THEN NULL WHEN ({num}) >= 0 "
+            f"THEN (({num}) * 2 + ({den})) div (({den}) * 2) "
+            f"ELSE -((-({num}) * 2 + ({den})) div (({den}) * 2)) END")
+
+
+def money_avg(c: str) -> Column:
     """Exact mean rounded half-up to 2 places; NULL over no values."""
-    return F.avg(cents(c)).cast(MONEY)
+    total = f"sum(CAST(CAST(`{c}` AS DECIMAL(18,2)) * 100 AS BIGINT))"
+    count = f"count(`{c}`)"
+    return F.expr(f"CAST({half_up_quotient_sql(total, count)} AS DECIMAL(18,0)) / 100").cast(MONEY)
 
 
 def round_half_up(c, places: int = 2) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import parse_event_time
-from strata.functions.money import MONEY, cents, money_sum, money_sum_where
+from strata.functions.money import MONEY, cents, half_up_quotient_sql, money_avg, money_sum, money_sum_where
 from strata.functions.text import clean_upper
 from strata.operators.ranking import global_position, top_k
 from strata.plans import gold, silver
@@ -66,7 +66,7 @@ def category_summary(accounts: DataFrame) -> DataFrame:
     """Count, average and maximum balance per account product category."""
     return (accounts.groupBy(clean_upper("account_type").alias("category"))
             .agg(F.count(F.lit(1)).alias("account_count"),
-                 F.avg(cents("balance")).cast(MONEY).cast("double").alias("avg_balance"),
+                 money_avg("balance").cast("double").alias("avg_balance"),
                  F.max("balance").alias("max_balance")))
 
 
@@ -224,9 +224,9 @@ def late_arrival_report(transactions: DataFrame) -> DataFrame:
         F.count_if(F.col("__event").isNull()).alias("unparsed"),
         F.count_if(F.col("__delay_us") > F.lit(24 * 3600 * 1_000_000)).alias("late_rows"),
         F.max("__delay_us").alias("__max_delay"))
-    hours = F.round(F.col("__max_delay").cast("decimal(38,6)") / F.lit(3_600_000_000), 2)
+    hundredths = F.expr(half_up_quotient_sql("`__max_delay` * 100", "3600000000"))
     return agg.select("arrival_date", "rows_received", "unparsed", "late_rows",
-                      hours.cast("double").alias("max_delay_hours"))
+                      (hundredths.cast("double") / 100).alias("max_delay_hours"))
 
 
 def duplicate_transaction_audit(transactions: DataFrame) -> DataFrame:
