@@ -52,20 +52,23 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str],
-           sequence: str | None = None) -> DataFrame:
+           sequence: str | None = None, order_by: list[str] | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``.
 
-    Per non-NULL key the winning source row (latest by ``sequence``; without
-    a sequence the keys must be unique) replaces every target row with that
-    key, winners matching no target row are inserted, and rows with a NULL
-    key never match and are inserted on every load.  Other target rows stay.
+    Per non-NULL key the winning source row replaces every target row with
+    that key, winners matching no target row are inserted, and rows with a
+    NULL key never match and are inserted on every load.  Other target rows
+    stay.  The winner is the latest by ``sequence``, else the greatest by
+    ``order_by``; with neither, the source keys must be unique.
     """
     source = source.select(*target.columns)
-    if sequence is None:
+    if sequence is not None:
+        winners = latest_per_key(source, keys, [sequence])
+    elif order_by:
+        winners = latest_per_key(source, keys, order_by)
+    else:
         assert_unique_keys(source, keys)
         winners = source.filter(_all_keys_not_null(keys))
-    else:
-        winners = latest_per_key(source, keys, [sequence])
     null_keyed = source.filter(~_all_keys_not_null(keys))
     t, w = target.alias("t"), winners.alias("w")
     matched_flag = F.col(f"w.{keys[0]}").isNotNull()
