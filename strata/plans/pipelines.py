@@ -23,7 +23,9 @@ from strata.plans import diagnostics, gold, schemas, silver
 from strata.plans.expectations import ENTITIES
 from strata.session import ensure_utc
 from strata.sources.catalog import TableStore
-from strata.sources.files import read_csv_folder
+from strata.sources.files import folder_status, path_exists
+from strata.sources import loads
+from strata.sources.files import read_csv_folder, read_csv_paths
 
 SECURE_VIEW = "customers_secure_v"
 GOLD_TABLES = ["transactions_enriched", "txn_summary_by_region", "customer_lifetime_value",
@@ -58,17 +60,18 @@ class Warehouse:
 
 def preflight(spark: SparkSession, landing: dict[str, str]) -> dict[str, str]:
     """Status (OK, EMPTY or MISSING) of each landing folder."""
-    listing = audits.folder_listing(spark, landing).select("source_name", "status").collect()
-    return {r["source_name"]: r["status"] for r in listing}
+    return {name: folder_status(spark, folder) for name, folder in landing.items()}
 
 
 def load_bronze(spark: SparkSession, landing: dict[str, str], store: TableStore, processed_at,
-                strict: bool = False) -> list[tuple]:
+                strict: bool = False, new_files_only: bool = False) -> list[tuple]:
     """Land each entity's CSV folder into its bronze table.
 
     A first load appends the rows as they are; later loads upsert by key
-    (transactions with arrival time as sequence).  Returns one
-    ``(table_name, status, row_count, error)`` per entity.
+    (transactions with arrival time as sequence).  With ``new_files_only``
+    each table keeps a registry of the files it loaded and a load reads only
+    files missing from it, so re-running over the same files changes nothing.
+    Returns one ``(table_name, status, row_count, error)`` per entity.
     """
     ensure_utc(spark)
     status = preflight(spark, landing)
@@ -77,12 +80,23 @@ def load_bronze(spark: SparkSession, landing: dict[str, str], store: TableStore,
         try:
             if status.get(entity) != "OK":
                 raise FileNotFoundError(f"landing folder for {entity} is {status.get(entity)}")
-            rows = read_csv_folder(spark, landing[entity], schemas.FEEDS[entity]).withColumn(
-                "processDate", timestamp_literal(processed_at))
+            registry = f"{store.root}/_loaded_files/{entity}"
+            if new_files_only:
+                paths = loads.new_files(spark, landing[entity], registry)
+                if not paths and store.exists(entity):
+                    results.append((entity, "OK", store.read(entity).count(), None))
+                    continue
+                rows = read_csv_paths(spark, paths, schemas.FEEDS[entity])
+            else:
+                rows = read_csv_folder(spark, landing[entity], schemas.FEEDS[entity])
+            rows = rows.withColumn("processDate", timestamp_literal(processed_at))
             if store.exists(entity):
                 rows = upsert(store.read(entity), rows, schemas.KEYS[entity],
                               sequence=schemas.SEQUENCES.get(entity))
             stored = store.write(entity, rows)
+            if new_files_only:
+                per_file = spark.createDataFrame([], "file_path string, rows bigint")
+                loads.record_files(spark, registry, paths, per_file, str(processed_at))
             results.append((entity, "OK", stored.count(), None))
         except Exception as exc:  # isolate the entity, report, continue
             count = store.read(entity).count() if store.exists(entity) else 0
@@ -113,19 +127,27 @@ def load_silver(spark: SparkSession, bronze: TableStore, store: TableStore, as_o
     results = []
     for entity in ENTITIES:
         try:
-            cleaned = CLEANERS[entity](bronze.read(entity).drop("processDate"), as_of)
+            source = bronze.read(entity)
+            mark = f"{store.root}/_bronze_marks/{entity}"
+            if store.exists(entity) and path_exists(spark, mark):
+                # only bronze rows stamped after the last silver load
+                seen = spark.read.parquet(mark).agg(F.max("stamp").alias("__seen"))
+                source = source.crossJoin(F.broadcast(seen)) \
+                    .filter(F.col("processDate") > F.col("__seen")).drop("__seen")
+                if source.limit(1).count() == 0:
+                    stored = store.read(entity)
+                    results.append(_silver_result(entity, stored))
+                    continue
+            latest = bronze.read(entity).agg(F.max("processDate").alias("stamp"))
+            cleaned = CLEANERS[entity](source.drop("processDate"), as_of)
             cleaned = cleaned.withColumn("processDate", timestamp_literal(processed_at))
             if store.exists(entity):
                 order = None if entity != "transactions" else cleaned.columns
                 cleaned = upsert(store.read(entity), cleaned, schemas.KEYS[entity], order_by=order)
             stored = store.write(entity, cleaned)
-            if entity == "transactions":
-                m = stored.agg(F.count(F.lit(1)).alias("n"),
-                               F.count_if(F.col("transaction_date").isNull()).alias("bad"),
-                               F.count_if(F.col("merchant") == "UNKNOWN").alias("blank")).first()
-                results.append((entity, m["n"], m["bad"], m["blank"], "OK", None))
-            else:
-                results.append((entity, stored.count(), 0, 0, "OK", None))
+            latest.write.mode("append").parquet(mark)
+            results.append(_silver_result(entity, stored))
+            continue
         except Exception as exc:  # isolate the entity, report, continue
             results.append((entity, 0, 0, 0, "FAILED", str(exc)[:500]))
     if strict and any(r[4] != "OK" for r in results):
@@ -133,6 +155,16 @@ def load_silver(spark: SparkSession, bronze: TableStore, store: TableStore, as_o
     return results
 
 
+def _silver_result(entity: str, stored: DataFrame) -> tuple:
+    """Row count and, for transactions, merchant and date hygiene after the load."""
+    if entity != "transactions":
+        return (entity, stored.count(), 0, 0, "OK", None)
+    m = stored.agg(F.count(F.lit(1)).alias("n"),
+                   F.count_if(F.col("transaction_date").isNull()).alias("bad"),
+                   F.count_if(F.col("merchant") == "UNKNOWN").alias("blank")).first()
+    return (entity, m["n"], m["bad"], m["blank"], "OK", None)
+
+
 def secure_view_sql(gold_db: str, silver_table: str) -> str:
     return (f"SELECT customer_id, full_name, {gold_db}.mask_email(email) AS email, "
             f"{gold_db}.mask_phone(phone) AS phone, {gold_db}.mask_ssn(ssn) AS ssn, "
@@ -234,7 +266,7 @@ def run_batch_pipeline(spark: SparkSession, landing: dict[str, str], wh: Warehou
         failure: Exception | None = FileNotFoundError("a landing folder is missing or empty")
     else:
         _, failure = _with_retry(lambda: load_bronze(spark, landing, wh["bronze"], processed_at,
-                                                     strict=True), retries)
+                                                     strict=True, new_files_only=True), retries)
     if failure is None:
         _, failure = _with_retry(lambda: load_silver(spark, wh["bronze"], wh["silver"], as_of,
                                                      processed_at, strict=True), retries)

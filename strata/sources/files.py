@@ -42,6 +42,11 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.csv(folder)
 
 
+def read_csv_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """The given headered CSV files, read with ``schema``."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
+
+
 def stream_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """New CSV files landing under ``folder`` as a stream (schema given up front)."""
@@ -89,3 +94,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_data_file_name(name: str) -> bool:
+    """Hidden files and names starting with '_' or '.' are not data files."""
+    return not name.startswith(("_", "."))
+
+
+def folder_status(spark: SparkSession, folder: str) -> str:
+    """OK when ``folder`` holds at least one data file, EMPTY when none, MISSING when absent.
+
+    Walks plain directory listings and stops at the first data file, so a
+    pre-flight check stays cheap however many files a folder holds.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return "MISSING"
+    pending = [root]
+    while pending:
+        entries = fs.listStatus(pending.pop())
+        for entry in entries:
+            if not is_data_file_name(entry.getPath().getName()):
+                continue
+            if entry.isFile():
+                return "OK"
+            pending.append(entry.getPath())
+    return "EMPTY"
