@@ -24,9 +24,15 @@ def _col(c) -> Column:
 
 
 def parse_event_time(c) -> Column:
-    """ISO text to a UTC timestamp; NULL for any other text."""
-    text = F.concat(trim_spaces(c), F.lit("Z"))
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt + "X")) for fmt in EVENT_TIME_FORMATS])
+    """ISO text to a UTC timestamp; NULL for any other text.
+
+    The separator at position 11 picks the one layout to try, so each row is
+    parsed once.
+    """
+    trimmed = trim_spaces(c)
+    text = F.concat(trimmed, F.lit("Z"))
+    with_t, with_space = (F.try_to_timestamp(text, F.lit(fmt + "X")) for fmt in EVENT_TIME_FORMATS)
+    return F.when(F.substring(trimmed, 11, 1) == F.lit("T"), with_t).otherwise(with_space)
 
 
 def year_month(ts) -> Column:
