@@ -28,33 +28,36 @@ GOLD_DATASETS = ["customers_secure_table", "transactions_enriched", "txn_summary
                  "customer_lifetime_value", "dormant_account_alerts"]
 
 
-def gold_datasets(clean: dict[str, DataFrame], as_of, processed_at) -> dict[str, DataFrame]:
-    """The five gold datasets of the declarative flow, unsorted."""
-    stamp = timestamp_literal(processed_at)
-    fact = gold.transactions_enriched(clean["transactions"], clean["accounts"], clean["customers"],
-                                      clean["branches"])
-    return {
-        "customers_secure_table": gold.customers_secure_table(clean["customers"], processed_at),
-        "transactions_enriched": fact.withColumn("processDate", stamp),
-        "txn_summary_by_region": gold.txn_summary_by_region(fact).withColumn("processDate", stamp),
-        "customer_lifetime_value": gold.customer_lifetime_value(fact).withColumn("processDate", stamp),
-        "dormant_account_alerts": gold.dormant_account_alerts(
-            clean["accounts"], clean["customers"], clean["transactions"], as_of
-        ).withColumn("processDate", stamp),
-    }
-
-
 def refresh_gold(spark: SparkSession, clean: dict[str, DataFrame], root: str, as_of,
                  processed_at) -> list[tuple[str, int]]:
-    """Recompute and store every gold dataset (a new version each refresh)."""
+    """Recompute and store every gold dataset (a new version each refresh), unsorted.
+
+    The fact is stored first and both fact marts read the stored fact, so
+    the star join runs once per refresh.
+    """
     ensure_utc(spark)
     version = uuid.uuid4().hex[:12]
-    out = []
-    for name, df in gold_datasets(clean, as_of, processed_at).items():
+    stamp = timestamp_literal(processed_at)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{root}/{name}/v-{version}"
         df.write.mode("errorifexists").parquet(path)
-        out.append((name, spark.read.parquet(path).count()))
-    return out
+        return spark.read.parquet(path)
+
+    stored = {"customers_secure_table": store(
+        "customers_secure_table", gold.customers_secure_table(clean["customers"], processed_at))}
+    fact = store("transactions_enriched", gold.transactions_enriched(
+        clean["transactions"], clean["accounts"], clean["customers"], clean["branches"]
+    ).withColumn("processDate", stamp))
+    stored["transactions_enriched"] = fact
+    stored["txn_summary_by_region"] = store(
+        "txn_summary_by_region", gold.txn_summary_by_region(fact).withColumn("processDate", stamp))
+    stored["customer_lifetime_value"] = store(
+        "customer_lifetime_value", gold.customer_lifetime_value(fact).withColumn("processDate", stamp))
+    stored["dormant_account_alerts"] = store("dormant_account_alerts", gold.dormant_account_alerts(
+        clean["accounts"], clean["customers"], clean["transactions"], as_of
+    ).withColumn("processDate", stamp))
+    return [(name, stored[name].count()) for name in GOLD_DATASETS]
 
 
 def drop_rule_silver(raw: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:

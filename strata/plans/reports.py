@@ -198,6 +198,28 @@ def inventory_status(part: DataFrame, lineitem: DataFrame, window_days: int = 30
                  F.sum("sales").alias("total_sales")))
 
 
+def channel_mix_by_region(enriched: DataFrame) -> DataFrame:
+    """Share of each cleaned channel in a region's transactions (NULL channel its own group).
+
+    Counts are aggregated per (region, channel) first; the region total is a
+    window over those few aggregated rows.
+    """
+    counts = (enriched.filter(F.col("branch_region").isNotNull())
+              .groupBy("branch_region", "channel").agg(F.count(F.lit(1)).alias("txn_count")))
+    total = F.sum("txn_count").over(Window.partitionBy("branch_region"))
+    with_total = counts.withColumn("__total", total)
+    pct = F.expr(half_up_quotient_sql("txn_count * 10000", "__total")).cast("double") / 100
+    return with_total.select("branch_region", "channel", "txn_count", pct.alias("share_pct"))
+
+
+def status_activity_mismatch(alerts: DataFrame) -> DataFrame:
+    """Accounts whose stored status is ACTIVE but that are dormant or were never used."""
+    return alerts.filter((F.col("status") == "ACTIVE")
+                         & F.col("activity_flag").isin("DORMANT", "NEVER_USED")).select(
+        "account_id", "customer_id", "customer_name", "status", "activity_flag",
+        "days_since_last_txn", "balance")
+
+
 # ---- feed-quality reports on raw transactions -------------------------------
 
 def transaction_dedup_latest(transactions: DataFrame) -> DataFrame:
@@ -310,6 +332,14 @@ def branch_performance_job(spark: SparkSession, base: str) -> DataFrame:
     return branch_performance(t["branches"], t["accounts"], enriched, alerts)
 
 
+def channel_mix_by_region_job(spark: SparkSession, base: str) -> DataFrame:
+    return channel_mix_by_region(gold.enriched_from_feed(spark, base))
+
+
+def status_activity_mismatch_job(spark: SparkSession, base: str) -> DataFrame:
+    return status_activity_mismatch(_alerts(spark, base))
+
+
 def inventory_status_job(spark: SparkSession, base: str) -> DataFrame:
     return inventory_status(read_table(spark, base, "part"), read_table(spark, base, "lineitem"))
 
@@ -468,3 +498,19 @@ SELECT (SELECT count(*) FROM transactions) AS total_rows,
        (SELECT count(*) FROM (SELECT transaction_id FROM (SELECT DISTINCT * FROM transactions)
                               WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2)) AS corrected_ids
 """
+
+CHANNEL_MIX_BY_REGION_SQL = f"""
+WITH e AS ({gold.ENRICHED_SQL}),
+c AS (SELECT branch_region, channel, count(*) AS txn_count FROM e
+      WHERE branch_region IS NOT NULL GROUP BY branch_region, channel),
+t AS (SELECT *, sum(txn_count) OVER (PARTITION BY branch_region) AS total FROM c)
+SELECT branch_region, channel, txn_count,
+       CAST((txn_count * 20000 + total) // (total * 2) AS DOUBLE) / 100 AS share_pct
+FROM t
+"""
+
+STATUS_ACTIVITY_MISMATCH_SQL = f"""
+SELECT account_id, customer_id, customer_name, status, activity_flag, days_since_last_txn, balance
+FROM ({gold.DORMANT_ACCOUNT_ALERTS_SQL})
+WHERE status = 'ACTIVE' AND activity_flag IN ('DORMANT', 'NEVER_USED')
+"""

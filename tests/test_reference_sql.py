@@ -31,6 +31,8 @@ CASES = [
     (reports.customer_360_job, reports.CUSTOMER_360_SQL),
     (reports.branch_performance_job, reports.BRANCH_PERFORMANCE_SQL),
     (reports.inventory_status_job, reports.INVENTORY_STATUS_SQL),
+    (reports.channel_mix_by_region_job, reports.CHANNEL_MIX_BY_REGION_SQL),
+    (reports.status_activity_mismatch_job, reports.STATUS_ACTIVITY_MISMATCH_SQL),
     (reports.late_arrival_report_job, reports.LATE_ARRIVAL_REPORT_SQL),
     (reports.duplicate_transaction_audit_job, reports.DUPLICATE_TRANSACTION_AUDIT_SQL),
     (expectations.expect_warn_job, expectations.EXPECT_WARN_SQL),
