@@ -42,6 +42,17 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.csv(folder)
 
 
+def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV file under ``folder`` with types inferred from the data.
+
+    Inference costs a second pass over the files and turns digit-only text
+    such as zip codes into numbers (dropping leading zeros); the pipelines
+    use explicit schemas instead.
+    """
+    return (spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true")
+            .option("recursiveFileLookup", "true").csv(folder))
+
+
 def read_csv_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """The given headered CSV files, read with ``schema``."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)

@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from strata.plans import changes, diagnostics, expectations, gold, governance, reports, silver
+from strata.plans import changes, diagnostics, expectations, gold, governance, primitives, reports, silver
 
 CASES = [
     (silver.clean_customers_job, silver.CLEAN_CUSTOMERS_SQL),
@@ -56,11 +56,42 @@ CASES = [
     (governance.threshold_alert_job, governance.THRESHOLD_ALERT_SQL),
     (governance.query_log_failures_job, governance.QUERY_LOG_FAILURES_SQL),
     (governance.principal_usage_summary_job, governance.PRINCIPAL_USAGE_SUMMARY_SQL),
+    (primitives.table_scan, primitives.TABLE_SCAN_SQL),
+    (primitives.ingest_stamp, primitives.INGEST_STAMP_SQL),
+    (primitives.table_create_append, primitives.TABLE_CREATE_APPEND_SQL),
+    (primitives.table_replace, primitives.TABLE_REPLACE_SQL),
+    (primitives.view_create, primitives.VIEW_CREATE_SQL),
+    (primitives.materialized_view, primitives.MATERIALIZED_VIEW_SQL),
+    (primitives.project_columns, primitives.PROJECT_COLUMNS_SQL),
+    (primitives.filter_predicates, primitives.FILTER_PREDICATES_SQL),
+    (primitives.like_patterns, primitives.LIKE_PATTERNS_SQL),
+    (primitives.case_when_flags, primitives.CASE_WHEN_FLAGS_SQL),
+    (primitives.cte_scalar_subquery, primitives.CTE_SCALAR_SUBQUERY_SQL),
+    (primitives.normalize_text, primitives.NORMALIZE_TEXT_SQL),
+    (primitives.blank_to_default_job, primitives.BLANK_TO_DEFAULT_SQL),
+    (primitives.concat_strings, primitives.CONCAT_STRINGS_SQL),
+    (primitives.split_element, primitives.SPLIT_ELEMENT_SQL),
+    (primitives.substring_ends, primitives.SUBSTRING_ENDS_SQL),
+    (primitives.regex_replace, primitives.REGEX_REPLACE_SQL),
+    (primitives.parse_timestamp, primitives.PARSE_TIMESTAMP_SQL),
+    (primitives.date_parts, primitives.DATE_PARTS_SQL),
+    (primitives.days_between_job, primitives.DAYS_BETWEEN_SQL),
+    (primitives.age_years_job, primitives.AGE_YEARS_SQL),
+    (primitives.left_join, primitives.LEFT_JOIN_SQL),
+    (primitives.anti_join, primitives.ANTI_JOIN_SQL),
+    (primitives.count_distinct, primitives.COUNT_DISTINCT_SQL),
+    (primitives.limit_preview, primitives.LIMIT_PREVIEW_SQL),
+    (primitives.union_all, primitives.UNION_ALL_SQL),
+    (primitives.mask_ssn, primitives.MASK_SSN_SQL),
+    (primitives.mask_email, primitives.MASK_EMAIL_SQL),
+    (primitives.mask_phone, primitives.MASK_PHONE_SQL),
+    (primitives.mask_account, primitives.MASK_ACCOUNT_SQL),
+    (primitives.mask_address, primitives.MASK_ADDRESS_SQL),
 ]
 
 # Sorted-row comparison needs a unique result; with repeated keys these
 # queries pick one of several equally valid rows (first of equal keys).
-KEYED_PICKS = {reports.top_customers_job, reports.outreach_list_job}
+KEYED_PICKS = {reports.top_customers_job, reports.outreach_list_job, primitives.limit_preview}
 
 
 def _norm(v):
