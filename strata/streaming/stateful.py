@@ -56,21 +56,28 @@ def first_arrival_dedup(stream: DataFrame, key: str, arrival: str, delay: str, s
     delay_expr = F.expr(f"INTERVAL {delay}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         keyed = batch.filter(F.col(key).isNotNull())
         first = (keyed.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(arrival)).alias("__row"))
                  .select("__row.*"))
-        if path_exists(spark, state):
-            lo = batch.agg(F.min(arrival).alias("__lo"))
-            seen = (spark.read.parquet(state).filter(F.col("batch") < batch_id)
-                    .crossJoin(F.broadcast(lo))
-                    .filter(F.col("seen_at") >= F.col("__lo") - delay_expr)
+        lo = batch.agg(F.min(arrival).alias("lo")).first()["lo"]
+        if path_exists(spark, state) and lo is not None:
+            # the seen-key state is partitioned by month of arrival, so only
+            # months reaching into the watermark delay are read
+            horizon = spark.range(1).select((F.lit(lo) - delay_expr).alias("h")).first()["h"]
+            seen = (spark.read.parquet(state)
+                    .filter((F.col("batch") < batch_id)
+                            & (F.col("seen_month") >= F.lit(horizon.strftime("%Y-%m")))
+                            & (F.col("seen_at") >= F.lit(horizon)))
                     .select(F.col(key).alias("__seen")))
             first = first.join(seen, F.col(key) == F.col("__seen"), "left_anti")
         fresh = first.unionByName(batch.filter(F.col(key).isNull()).select(*cols))
         fresh.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
         (spark.read.parquet(f"{sink}/batch={batch_id}").filter(F.col(key).isNotNull())
-         .select(key, F.col(arrival).alias("seen_at"))
-         .write.mode("overwrite").parquet(f"{state}/batch={batch_id}"))
+         .select(key, F.col(arrival).alias("seen_at"),
+                 F.date_format(arrival, "yyyy-MM").alias("seen_month"))
+         .write.mode("overwrite").partitionBy("seen_month").parquet(f"{state}/batch={batch_id}"))
+        batch.unpersist()
 
     run_stream(stream, checkpoint, foreach_batch=process)
     return spark.read.parquet(sink).drop("batch")
@@ -86,9 +93,11 @@ def checked_stream(stream: DataFrame, rules: list[Rule], sink: str, metrics: str
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         batch.agg(*[F.count_if(~passes(r)).alias(r.name) for r in rules]) \
             .write.mode("overwrite").parquet(f"{metrics}/batch={batch_id}")
         keep_passing(batch, rules).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.unpersist()
 
     run_stream(stream, checkpoint, foreach_batch=process)
     if not path_exists(spark, sink):
@@ -118,6 +127,7 @@ def skip_change_batches(stream: DataFrame, batch_col: str, is_change: Column, si
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         stats = batch.groupBy(batch_col).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.bool_or(F.coalesce(is_change, F.lit(False))).alias("skipped"))
@@ -128,6 +138,7 @@ def skip_change_batches(stream: DataFrame, batch_col: str, is_change: Column, si
             .select(F.col(batch_col).alias("__b"))
         batch.join(F.broadcast(passing), F.col(batch_col) == F.col("__b"), "left_semi") \
             .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.unpersist()
 
     run_stream(stream, checkpoint, foreach_batch=process)
     return spark.read.parquet(sink).drop("batch"), spark.read.parquet(report).drop("batch")

@@ -79,3 +79,16 @@ def test_windowed_counts_and_skipped_batches(spark, scratch):
     assert sorted((r["v"], r["row_count"], r["skipped"]) for r in report.collect()) == [
         ("a", 2, False), ("b", 1, True)]
     assert kept.count() == 2
+
+
+def test_first_arrival_dedup_across_runs(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType.fromDDL(SCHEMA)
+    args = (f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt")
+    land(spark, [(1, "first", at(1)), (2, "x", at(1))], f"{scratch}/in")
+    stateful.first_arrival_dedup(stream_csv_folder(spark, f"{scratch}/in", schema), "id", "at", "40 days", *args)
+    land(spark, [(1, "again", at(5)), (3, "new", at(5)), (None, "n", at(5))], f"{scratch}/in")
+    out = stateful.first_arrival_dedup(stream_csv_folder(spark, f"{scratch}/in", schema), "id", "at",
+                                       "40 days", *args)
+    assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted(
+        [(1, "first", at(1)), (2, "x", at(1)), (3, "new", at(5)), (None, "n", at(5))], key=repr)
