@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.text import trim_spaces
 
@@ -56,10 +55,15 @@ def null_counts(df: DataFrame, entity: str, columns: list[str]) -> DataFrame:
 
 
 def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str, label: str) -> DataFrame:
-    """Child rows whose foreign key matches no parent key (a NULL key is an orphan)."""
+    """Child rows whose foreign key matches no parent key (a NULL key is an orphan).
+
+    The child is counted per key first and the counts are outer-joined to
+    the distinct parent keys (an anti join would be pushed below the
+    aggregate and shuffle every child row by its key).
+    """
     per_key = child.groupBy(F.col(fk).alias("__fk")).agg(F.count(F.lit(1)).alias("__rows"))
     keys = parent.select(F.col(pk).alias("__pk")).distinct()
-    orphans = per_key.join(keys, F.col("__fk") == F.col("__pk"), "left_anti")
+    orphans = per_key.join(keys, F.col("__fk") == F.col("__pk"), "left").filter(F.col("__pk").isNull())
     return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_count")) \
         .select(F.lit(label).alias("relationship"), "orphan_count")
 
@@ -133,12 +137,7 @@ def folder_listing(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     frames = []
     for name, folder in folders.items():
         path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            status = "MISSING"
-        else:
-            status = "DIRECTORY"
-        if status == "MISSING":
+        if not path.getFileSystem(conf).exists(path):
             frames.append(spark.range(1).select(
                 F.lit(name).alias("source_name"), F.lit("MISSING").alias("status"),
                 F.lit(0).cast("bigint").alias("file_count"), F.lit(0).cast("bigint").alias("total_bytes")))
@@ -179,5 +178,3 @@ def column_profile(df: DataFrame) -> DataFrame:
     ).select("column_name", "data_type", "row_count", F.col("null_count").cast("bigint"),
              F.col("distinct_count").cast("bigint"), "min_value", "max_value")
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("T",)]
