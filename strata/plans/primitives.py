@@ -78,6 +78,26 @@ def materialized_view(spark: SparkSession, base: str) -> DataFrame:
                        gold.txn_summary_by_region(gold.enriched_from_feed(spark, base)))
 
 
+def with_staging_columns(df: DataFrame) -> DataFrame:
+    """The staging step: a literal origin flag and the amount net of a 1% fee.
+
+    A plain DataFrame-to-DataFrame function, so the same step serves batch
+    and streaming inputs through ``DataFrame.transform``.
+    """
+    return df.withColumns({
+        "origin": F.lit("core_banking"),
+        "net_amount": (cents("amount") * F.lit(0.99).cast("decimal(3,2)")).cast("decimal(18,2)"),
+    })
+
+
+def staging_view(spark: SparkSession, base: str) -> DataFrame:
+    """An unstored intermediate step registered as a view and read by a later step."""
+    name = f"strata_staged_transactions_{uuid.uuid4().hex[:8]}"
+    read_table(spark, base, "transactions").transform(with_staging_columns) \
+        .createOrReplaceTempView(name)
+    return spark.sql(f"SELECT transaction_id, amount, origin, net_amount FROM {name}")
+
+
 # ---- projections, filters, predicates ---------------------------------------
 
 def project_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -436,3 +456,9 @@ MASK_ADDRESS_SQL = "SELECT customer_id, regexp_replace(address, '^[0-9]+\\s+', '
 MASK_EMAIL_SQL = f"""
 SELECT customer_id, left(email, 2) || '***@' || email_domain AS email_masked FROM ({silver.CLEAN_CUSTOMERS_SQL})
 """
+
+STAGING_VIEW_SQL = """
+SELECT transaction_id, amount, 'core_banking' AS origin,
+       CAST(CAST(amount AS DECIMAL(18,2)) * CAST(0.99 AS DECIMAL(3,2)) AS DECIMAL(18,2)) AS net_amount
+FROM transactions
+"""

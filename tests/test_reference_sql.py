@@ -61,6 +61,7 @@ CASES = [
     (primitives.table_create_append, primitives.TABLE_CREATE_APPEND_SQL),
     (primitives.table_replace, primitives.TABLE_REPLACE_SQL),
     (primitives.view_create, primitives.VIEW_CREATE_SQL),
+    (primitives.staging_view, primitives.STAGING_VIEW_SQL),
     (primitives.materialized_view, primitives.MATERIALIZED_VIEW_SQL),
     (primitives.project_columns, primitives.PROJECT_COLUMNS_SQL),
     (primitives.filter_predicates, primitives.FILTER_PREDICATES_SQL),
