@@ -102,6 +102,7 @@ def staging_view(spark: SparkSession, base: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, base: str) -> DataFrame:
     """Select, alias, derive, drop and rename columns of the transaction feed."""
+    ensure_utc(spark)
     t = read_table(spark, base, "transactions")
     return (t.select("transaction_id", "account_id", F.col("amount").alias("txn_amount"), "channel",
                      "description", "received_at")
