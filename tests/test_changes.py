@@ -124,3 +124,22 @@ def test_keyed_diff_then_apply(spark):
     applied = changes.apply_diff(clone, source, diff, "k")
     assert rows(applied) == rows(source)
     assert changes.keyed_diff(source, applied, "k").count() == 0
+
+
+def test_cursor_syncs(spark):
+    from strata.plans import changes as jobs
+    from strata.plans import lending
+    cols = ["customer_id", "change_id", "operation", "changed_at", "email", "phone", "address", "city",
+            "state", "segment"]
+    schema = ("customer_id long, change_id long, operation string, changed_at timestamp, email string, "
+              "phone string, address string, city string, state string, segment string")
+    row = lambda k, i, h: (k, i, "UPDATE", ts(h), f"e{i}", None, None, None, None, "retail")
+    target = spark.createDataFrame([row(1, 1, 1), row(2, 2, 2)], schema)
+    feed = spark.createDataFrame([row(1, 1, 1), row(2, 2, 2), row(1, 3, 5), row(1, 4, 5), row(3, 5, 6),
+                                  row(3, 5, 6)], schema)
+    out = rows(jobs.incremental_dedup_sync(target, feed, cols).select("customer_id", "change_id"))
+    assert out == [(1, 4), (2, 2), (3, 5)]
+    pay = "id long, d int, status string"
+    old = spark.createDataFrame([(1, 1, "P"), (2, 2, "P")], pay)
+    src = spark.createDataFrame([(1, 1, "R"), (2, 2, "R"), (3, 2, "P"), (4, 3, "P")], pay)
+    assert rows(lending.incremental_append(old, src, "d")) == [(1, 1, "P"), (2, 2, "P"), (4, 3, "P")]
