@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import jaccard, packing, quality, substrings, toxicity
 from strata.llm.graphs import stored
+from strata.llm.hashing import text_batches
 from strata.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -20,8 +21,8 @@ TOXIC_FROM = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
-    model = toxicity.fit_toxicity(*toxicity.training_rows(docs, read_table(spark, sf_dir, "labels")))
-    return docs.where(toxicity.toxicity_score(F.col("text"), model) < TOXIC_FROM)
+    model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    return text_batches(docs).where(toxicity.toxicity_score(F.col("text"), model) < TOXIC_FROM)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from strata.llm.hashing import text_batches
 from strata.llm.tokens import WORDS, WordMemory, read_definition, row_batches, texts_of
 
 #: The split pattern that belongs to the rank file.
@@ -158,5 +159,5 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None, name: str = "b
 
         return row_batches(rows(), ROUND_TRIP)
 
-    return (docs.select("doc_id", "text")
+    return (text_batches(docs).select("doc_id", "text")
             .mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))

@@ -14,11 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 U64 = np.uint64
 FACTORS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)  # odd multipliers, one per independent hash
 SLICE_BYTES = 1 << 18  # temporary arrays of this many values stay in the processor's cache
 
+BATCH_ROWS = 1000
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -104,6 +107,17 @@ def signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def text_batches(df: DataFrame) -> DataFrame:
+    """``df``, with the session's Arrow batches bounded for rows that hold whole texts.
+
+    The default of 10,000 rows a batch would hold tens of megabytes in every Python worker.
+    """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, or one long text."""

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.graphs import connected_components, stored
-from strata.llm.hashing import U64, Rolling, Texts, Words, mix, signed, slices
+from strata.llm.hashing import U64, Rolling, Texts, Words, mix, signed, slices, text_batches
 
 BLOCK = 1500
 BAND_GROWTH = 1.5
@@ -152,7 +152,7 @@ def shingle_classes(docs: DataFrame, n: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), node, pa.array(sets.sizes, pa.int64())],
                                              ["doc_id", "node", "n_shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, node long, n_shingles long")
+    return text_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, node long, n_shingles long")
 
 
 def candidate_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -164,7 +164,7 @@ def candidate_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(signed(sets.nodes[text]))],
                                              ["signature", "a"])
 
-    signed_sets = docs.select("text").mapInArrow(run, "signature long, a long")
+    signed_sets = text_batches(docs).select("text").mapInArrow(run, "signature long, a long")
     shared = (signed_sets.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last"))
               .where("b < last").select("signature", "b"))
     return signed_sets.join(shared, "signature").where("a <> b").select("a", "b").distinct()

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.hashing import text_batches
 from strata.llm.tokens import library_memory, read_definition, row_batches, texts_of
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -100,7 +101,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_dir:
 
         return row_batches(rows(), PIECES)
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECE_COLUMNS)
+    return text_batches(docs).select("doc_id", "text").mapInArrow(run, PIECE_COLUMNS)
 
 
 def pack_documents(docs: DataFrame, *, capacity: int = 2048, end_id: int = 1, docs_per_group: int = 8192,

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.graphs import stored
-from strata.llm.hashing import Rolling, Texts, Words, signed, slices
+from strata.llm.hashing import Rolling, Texts, Words, signed, slices, text_batches
 
 #: Perfect difference sets: every shift modulo the period is the difference of two members.
 COVERS = {7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
@@ -59,7 +59,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                  batch.column("doc_id").take(owner), batch.column("row").take(owner), pa.array(at[start], pa.int32())],
                 ["anchor", "doc_id", "row", "at"])
 
-    return (docs.where("doc_id is not null").select("doc_id", "text", row_key().alias("row"))
+    return (text_batches(docs).where("doc_id is not null").select("doc_id", "text", row_key().alias("row"))
             .mapInArrow(run, "anchor long, doc_id long, row long, at int"))
 
 

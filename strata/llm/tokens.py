@@ -13,9 +13,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 200_000
 #: Unicode white space, as the split patterns of byte-level tokenizers see it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: A word with the one blank before it, or white space that no word takes.
@@ -88,7 +87,3 @@ def row_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 4096) -> I
             held = []
     if held:
         yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*held), schema)], schema=schema)
-
-
-def group_count(spark: SparkSession, rows: int, rows_per_group: int) -> int:
-    return max(1, -(-rows // rows_per_group))

@@ -18,17 +18,17 @@ Without both labels in the training rows every text scores 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import Texts, Words, slices
+from strata.llm.hashing import Texts, Words, slices, text_batches
 
 SIZES = (3, 4, 5)
-TRAIN_ROWS = 2500
+TRAIN_ROWS = 750
 
 
 @dataclass(frozen=True)
@@ -118,23 +118,26 @@ class _Trainer:
         self.rate = rate
         self.seen = [np.full(buckets, 1e-12), np.full((dim, 2), 1e-12), np.full(2, 1e-12)]
 
-    def step(self, grams: np.ndarray, owner: np.ndarray, target: np.ndarray, weight: np.ndarray) -> None:
-        """One pass over bags of n-grams; ``owner`` names the bag of each."""
-        sizes = np.bincount(owner, minlength=len(target))
-        mean = np.stack([np.bincount(owner, side[grams], len(target)) for side in self.vectors.T], axis=1) / sizes[:, None]
-        raw = mean @ self.weights + self.bias
-        odds = np.exp(raw - raw.max(axis=1, keepdims=True))
-        error = odds / odds.sum(axis=1, keepdims=True)
-        error[:, 1] -= target
-        error[:, 0] -= 1 - target
-        error *= (weight / weight.sum())[:, None]
-        back = error @ self.weights.T / sizes[:, None]
-        slope = np.stack([np.bincount(grams, side[owner], len(self.vectors)) for side in back.T], axis=1)
-        for values, slopes, seen in ((self.vectors, slope, self.seen[0]), (self.weights, mean.T @ error, self.seen[1]),
-                                     (self.bias, error.sum(axis=0), self.seen[2])):
-            seen += (slopes ** 2).mean(axis=1) if seen.ndim < slopes.ndim else slopes ** 2
-            scale = np.sqrt(seen)
-            values -= self.rate * slopes / (scale[:, None] if scale.ndim < slopes.ndim else scale)
+    def fit(self, bag: tuple[np.ndarray, np.ndarray], target: np.ndarray, weight: np.ndarray, steps: int) -> None:
+        """Steps over bags of n-grams: ``bag`` holds the n-grams and the number of the bag each is in."""
+        used, grams = np.unique(bag[0], return_inverse=True)
+        vectors, seen, owner = self.vectors[used], self.seen[0][used], bag[1]
+        sizes = np.bincount(owner, minlength=len(target))[:, None]
+        weight = (weight / weight.sum())[:, None]
+        for _ in range(steps):
+            mean = np.stack([np.bincount(owner, side[grams], len(target)) for side in vectors.T], axis=1) / sizes
+            raw = mean @ self.weights + self.bias
+            odds = np.exp(raw - raw.max(axis=1, keepdims=True))
+            error = (odds / odds.sum(axis=1, keepdims=True) - np.stack([1 - target, target], axis=1)) * weight
+            back = error @ self.weights.T / sizes
+            slope = np.stack([np.bincount(grams, side[owner], len(used)) for side in back.T], axis=1)
+            seen += (slope ** 2).mean(axis=1)
+            vectors -= self.rate * slope / np.sqrt(seen)[:, None]
+            for values, slopes, past in ((self.weights, mean.T @ error, self.seen[1]),
+                                         (self.bias, error.sum(axis=0), self.seen[2])):
+                past += slopes ** 2
+                values -= self.rate * slopes / np.sqrt(past)
+        self.vectors[used], self.seen[0][used] = vectors, seen
 
     def model(self, passage_words: int) -> ToxicityModel:
         way = self.weights[:, 1] - self.weights[:, 0]
@@ -172,8 +175,12 @@ class _Vocabulary:
 
 
 def fit_toxicity(texts: list[str | None], toxic: list[int], *, dim: int = 8, buckets: int = 1 << 18,
-                 passage_words: int = 1, rounds: int = 5, rate: float = 0.2, seed: int = 7) -> ToxicityModel | None:
-    """Train on labelled texts; None when they do not hold both labels and at least one word."""
+                 passage_words: int = 1, rounds: int = 5, rate: float = 0.2, seed: int = 7,
+                 prior: float | None = None) -> ToxicityModel | None:
+    """Train on labelled texts; None when they do not hold both labels and at least one word.
+
+    ``prior`` is the share of toxic texts to expect where the training texts have another one.
+    """
     target = np.asarray(toxic, float)
     words = Words(Texts(pa.array(texts, pa.large_string())))
     if len(set(toxic)) < 2 or not len(words.starts):
@@ -189,8 +196,7 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], *, dim: int = 8, buc
     frequent = np.flatnonzero(n >= min(4, n.max()))  # a word of very few texts says little
     clean = (n - np.bincount(word, label))[frequent]
     bag = vocabulary.bags(frequent, np.arange(len(frequent)))
-    for _ in range(2 * rounds):
-        trainer.step(*bag, bad[frequent] / (bad[frequent] + clean), bad[frequent] + clean)
+    trainer.fit(bag, bad[frequent] / (bad[frequent] + clean), bad[frequent] + clean, 2 * rounds)
 
     # Then the passage that decides each text's score.
     begin, offsets = _passages(words, passage_words)
@@ -205,22 +211,29 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], *, dim: int = 8, buc
         length = (end - begin)[worst]
         ids = vocabulary.of_word[_ranges(begin[worst], length)]
         bag = vocabulary.bags(ids, np.repeat(np.arange(len(worst)), length))
-        for _ in range(10):
-            trainer.step(*bag, target[text[worst]], 1 + 3 * target[text[worst]])
-    return trainer.model(passage_words)
+        trainer.fit(bag, target[text[worst]], np.ones(len(worst)), 40)
+    model = trainer.model(passage_words)
+    if prior is None:
+        return model
+    shift = np.log(prior / (1 - prior)) - np.log(target.mean() / (1 - target.mean()))
+    return replace(model, bias=model.bias + float(shift))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_ROWS) -> tuple[list, list]:
-    """Texts and labels of at most ``limit`` labelled documents, picked by a hash of their id.
+def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_ROWS) -> ToxicityModel | None:
+    """Train on at most ``limit`` labelled documents of each label, picked by a hash of their id.
 
     Two thirds of the ids may teach; those whose CRC-32 leaves remainder 1 when
     divided by 3 are held out for measuring.
     """
-    picked = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
-              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(limit))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .orderBy("doc_id", "toxic", F.xxhash64("text")).limit(limit).toArrow())
-    return rows.column("text").to_pylist(), rows.column("toxic").to_pylist()
+    usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    share = usable.agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
+        return None
+    toxic, clean = (usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(limit)
+                    for label in (1, 0))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+            .orderBy("doc_id", "toxic", F.xxhash64("text")).limit(2 * limit).toArrow())
+    return fit_toxicity(rows.column("text").to_pylist(), rows.column("toxic").to_pylist(), prior=share)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -246,6 +259,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
     Columns of those names that ``docs`` already has are replaced.
     """
-    model = fit_toxicity(*training_rows(docs, labels))
-    scored = docs.withColumn("score", toxicity_score(F.col("text"), model))
+    model = train_toxicity(docs, labels)
+    scored = text_batches(docs).withColumn("score", toxicity_score(F.col("text"), model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
