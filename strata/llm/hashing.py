@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 
 U64 = np.uint64
 FACTORS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)  # odd multipliers, one per independent hash
-SLICE_BYTES = 1 << 18  # temporary arrays of this many values stay in the processor's cache
+SLICE_BYTES = 1 << 17  # temporary arrays of this many values stay in the processor's cache
 
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

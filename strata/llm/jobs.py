@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, jaccard, packing, quality, substrings, toxicity
+from strata.llm import (byte_bpe, jaccard, main_text, packing, quality, substrings, token_files, toxicity,
+                        vector_pairs)
+from strata.session import new_work_dir
 from strata.sources.tables import read_table
 
 
@@ -42,3 +44,19 @@ def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
 def packing_job(spark: SparkSession, base: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, base, "documents"))
+
+
+def token_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents as Arrow files of equal-length sequences and read every document's place back."""
+    manifest = token_files.write_token_files(read_table(spark, base, "documents"), new_work_dir(spark, "token-files"))
+    return token_files.read_token_files(manifest)
+
+
+def near_vectors_job(spark: SparkSession, base: str) -> DataFrame:
+    """Links and clusters of embeddings with equal labels and a cosine of 0.93 or more."""
+    return vector_pairs.embedding_groups(read_table(spark, base, "embeddings"))
+
+
+def main_text_job(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(read_table(spark, base, "pages"))

@@ -128,7 +128,7 @@ def _cut(length: int, text: Column, windows: Column, whole: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(n_words, pa.int64()),
                                            pa.array(n_removed, pa.int64())], ["text", "n_words", "n_removed"])
 
-    return cut(text, windows, whole)
+    return cut.asNondeterministic()(text, windows, whole)  # keeps filters on the result from running it twice
 
 
 def _without(words: Words, begin: int, end: int, gone: np.ndarray, text_end: int) -> str:
