@@ -10,7 +10,7 @@ leaves room for some, and a set with more of them than that room repeats the
 scheme with another split, as does every set it could only meet there.
 
 Sets that share signatures form candidate groups.  Their members are compared
-exactly, in blocks of bounded size, and only links that join two clusters leave
+exactly, in tasks of bounded size, and only links that join two clusters leave
 a task, never all pairs of a group.  Equal sets are one node throughout, so
 copies cost nothing.  Texts with fewer words than the n-gram have the whole
 word sequence as one element; texts without words, null ones included, have an
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from strata.llm.graphs import connected_components, stored
 from strata.llm.hashing import U64, Rolling, Texts, Words, mix, signed, slices, text_batches
 
-BLOCK = 1500
+BLOCK = 4000
 BAND_GROWTH = 1.5
 SPLITS = 6
 
@@ -107,39 +107,55 @@ def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(found), np.concatenate(owner)
 
 
-def _cluster(sets: ShingleSets, percent: int, left: np.ndarray | None = None) -> list[tuple[int, int]]:
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, one range after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - starts, sizes)
+
+
+def _cluster(sets: ShingleSets, percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links (i, j) that join the sets into their exact clusters.
 
-    A search spreads from one set at a time over those not reached yet.  With
-    ``left`` (a mask), only links between marked and unmarked sets are looked for.
+    Linked sets share one of their rarest elements, so an index of those names
+    the sets to compare.  A search spreads from set to set and never looks at a
+    set again once it is reached.  With ``side`` (a mask), only links between
+    marked and unmarked sets are looked for.
     """
-    values, index = np.unique(sets.hashes, return_inverse=True)
-    waiting, links = np.arange(len(sets.sizes)), []
-    mark = np.zeros(len(values), bool)
-
-    def near(i: int, others: np.ndarray) -> np.ndarray:
-        mine = index[sets.offsets[i]:sets.offsets[i + 1]]
-        fits = (100 * np.minimum(sets.sizes[others], len(mine)) >= percent * np.maximum(sets.sizes[others], len(mine)))
-        others = others[fits]
+    sizes, offsets = sets.sizes, sets.offsets
+    _, element, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
+    rare = np.lexsort((element, holders[element], sets.text))  # each set's elements, rarest first
+    prefix = sizes - -(-percent * sizes // 100) + 1
+    indexed, owner = element[rare[_ranges(offsets[:-1], prefix)]], np.repeat(np.arange(len(sizes)), prefix)
+    order = np.argsort(indexed, kind="stable")
+    posted, begin = owner[order], np.searchsorted(indexed[order], np.arange(len(holders) + 1))
+    first = np.cumsum(prefix) - prefix
+    waiting, mark, links = np.ones(len(sizes), bool), np.zeros(len(holders), bool), []
+
+    def near(i: int) -> np.ndarray:
+        keys = indexed[first[i]:first[i] + prefix[i]]
+        others = posted[_ranges(begin[keys], begin[keys + 1] - begin[keys])]
+        others = np.unique(others[waiting[others]])
+        if side is not None:
+            others = others[side[others] != side[i]]
+        low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+        others = others[100 * low >= percent * high]
         if not len(others):
             return others
+        mine, held = element[offsets[i]:offsets[i + 1]], sizes[others]
         mark[mine] = True
-        sizes = sets.sizes[others]
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - sets.offsets[others], sizes)
-        common = np.add.reduceat(mark[index[place]].astype(np.int64), np.cumsum(sizes) - sizes)
+        common = np.add.reduceat(mark[element[_ranges(offsets[others], held)]].astype(np.int64), np.cumsum(held) - held)
         mark[mine] = False
-        return others[100 * common >= percent * (len(mine) + sizes - common)]
+        return others[100 * common >= percent * (len(mine) + held - common)]
 
-    while len(waiting):
-        queue, waiting = [int(waiting[0])], waiting[1:]
-        while queue and len(waiting):
+    for seed in range(len(sizes)):
+        if not waiting[seed]:
+            continue
+        waiting[seed], queue = False, [seed]
+        while queue:
             i = queue.pop()
-            others = waiting if left is None else waiting[left[waiting] != left[i]]
-            reached = near(i, others)
-            if len(reached):
-                links += [(i, int(j)) for j in reached]
-                queue += reached.tolist()
-                waiting = np.setdiff1d(waiting, reached, assume_unique=True)
+            reached = near(i)
+            waiting[reached] = False
+            links += [(i, int(j)) for j in reached]
+            queue += reached.tolist()
     return links
 
 
@@ -156,47 +172,78 @@ def shingle_classes(docs: DataFrame, n: int) -> DataFrame:
 
 
 def candidate_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges (a, b) from each node to the smallest node that shares one of its signatures."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges (a, b) between nodes that share a signature.
+
+    The signatures are sorted once over all partitions, so a signature that
+    many texts share is spread over several tasks.  Each task links a
+    signature's nodes to the first one it sees; the first and last signature of
+    every task are then joined across tasks.
+    """
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = ShingleSets(batch.column("text"), n)
             found, text = signatures(sets, percent)
             yield pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(signed(sets.nodes[text]))],
-                                             ["signature", "a"])
-
-    signed_sets = text_batches(docs).select("text").mapInArrow(run, "signature long, a long")
-    shared = (signed_sets.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-              .where("b < last").select("signature", "b"))
-    return signed_sets.join(shared, "signature").where("a <> b").select("a", "b").distinct()
+                                             ["signature", "node"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = head = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            signature, node = (column.to_numpy() for column in batch.columns)
+            new = np.append(signature[0] != last if last is not None else True, signature[1:] != signature[:-1])
+            heads = node[np.maximum.accumulate(np.where(new, np.arange(len(node)), 0))]
+            if not new[0]:
+                heads[:np.argmax(new) if new.any() else len(new)] = head
+            pairs = np.unique(np.stack([node, heads], axis=1)[node != heads], axis=0)
+            border = [] if last is not None else [(int(signature[0]), int(heads[0]))]
+            last, head = signature[-1], heads[-1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[1] for x in border] + pairs[:, 0].tolist(), pa.int64()),
+                 pa.array([None] * len(border) + pairs[:, 1].tolist(), pa.int64()),
+                 pa.array([x[0] for x in border] + [None] * len(pairs), pa.int64())], ["a", "b", "border"])
+        if last is not None:
+            yield pa.RecordBatch.from_pydict({"a": pa.array([int(head)], pa.int64()), "b": pa.array([None], pa.int64()),
+                                              "border": pa.array([int(last)], pa.int64())})
+
+    rows = (text_batches(docs).select("text").mapInArrow(emit, "signature long, node long")
+            .repartitionByRange("signature", "node").sortWithinPartitions("signature", "node"))
+    found = stored(rows.mapInArrow(link, "a long, b long, border long"), "signature-links")
+    borders = found.where("border is not null")
+    across = borders.join(borders.groupBy("border").agg(F.min("a").alias("first")), "border")
+    return found.where("border is null").select("a", "b").union(across.select("a", "first"))
 
 
 def verified_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) that join the nodes of every candidate group into exact clusters.
 
-    ``members`` has one (doc_id, node, component) per node.  Groups over one
-    block are cut into blocks and every pair of blocks is one task.
+    ``members`` has one (doc_id, node, n_shingles, component) per node.  Linked
+    sets lie in one band of sizes or in neighbouring ones, so a group is split
+    by size first; what is still over one block is cut into blocks, and every
+    pair of blocks is one task.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = (members.join(sizes, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    texts = docs.select("doc_id", "text").join(placed, "doc_id")
-    tasks = (texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", "node", "text", "block", F.least("block", "other").alias("low"),
+    step = math.log(100 / percent)
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / step + 1e-9)
+    placed = members.withColumn("band", F.explode(F.array(band, band - 1)))
+    sizes = placed.groupBy("component", "band").agg(F.count("*").alias("nodes"))
+    placed = (placed.join(sizes.where("nodes > 1"), ["component", "band"])
+              .withColumn("blocks", F.ceil(F.col("nodes") / BLOCK).cast("int"))
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    tasks = (text_batches(docs).select("doc_id", "text").join(placed, "doc_id")
+             .select("component", "band", "text", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         sets = ShingleSets(group.column("text").combine_chunks(), n)
+        side = None if key[2] == key[3] else group.column("block").to_numpy() == key[2].as_py()
         node = signed(sets.nodes)
-        _, once = np.unique(node, return_index=True)
-        if len(once) < len(node):
-            return run(key, group.take(pa.array(once)))
-        low, high = key[1].as_py(), key[2].as_py()
-        left = None if low == high else group.column("block").to_numpy() == low
-        links = np.asarray(_cluster(sets, percent, left), np.int64).reshape(-1, 2)
+        links = np.asarray(_cluster(sets, percent, side), np.int64).reshape(-1, 2)
         return pa.table({"a": pa.array(node[links[:, 0]]), "b": pa.array(node[links[:, 1]])})
 
-    return tasks.groupBy("component", "low", "high").applyInArrow(run, "a long, b long")
+    return tasks.groupBy("component", "band", "low", "high").applyInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
@@ -207,7 +254,8 @@ def near_duplicate_groups(docs: DataFrame, *, n: int = 5, percent: int = 80) ->
     """
     classes = stored(shingle_classes(docs, n), "shingle-classes")
     groups = stored(connected_components(candidate_edges(docs, n, percent)), "candidate-groups")
-    first = classes.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    first = (classes.where("node is not null").groupBy("node")
+             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     links = verified_links(docs, first.join(groups, "node"), n, percent)
     clusters = connected_components(links)
     named = (first.join(clusters, "node", "left")
