@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from strata.llm.graphs import connected_components, stored
 from strata.llm.hashing import U64, Rolling, Texts, Words, mix, signed, slices, text_batches
 
-BLOCK = 4000
+BLOCK = 2000
 BAND_GROWTH = 1.5
 SPLITS = 6
 
@@ -59,6 +59,18 @@ class ShingleSets:
         self.nodes = Rolling(self.hashes, 1).windows(self.offsets[:-1], self.offsets[1:])
 
 
+def grouped_sets(group: pa.Table, n: int) -> ShingleSets:
+    """The sets of a whole table, built from small slices to bound the memory."""
+    parts = [ShingleSets(part.column("text"), n) for part in slices(iter(group.select(["text"]).to_batches()))]
+    sets = parts[0]
+    before = np.cumsum([0] + [len(part.sizes) for part in parts])
+    sets.text = np.concatenate([part.text + at for part, at in zip(parts, before)])
+    sets.hashes, sets.sizes, sets.nodes = (np.concatenate([getattr(part, name) for part in parts])
+                                           for name in ("hashes", "sizes", "nodes"))
+    sets.offsets = np.concatenate([[0], np.cumsum(sets.sizes)])
+    return sets
+
+
 def band_limits(band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Largest difference k of linked sets whose smaller one is in a band, and the number of parts."""
     largest = np.floor(BAND_GROWTH ** (band + 1))
@@ -237,7 +249,7 @@ def verified_links(docs: DataFrame, members: DataFrame, n: int, percent: int) ->
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        sets = ShingleSets(group.column("text").combine_chunks(), n)
+        sets = grouped_sets(group, n)
         side = None if key[2] == key[3] else group.column("block").to_numpy() == key[2].as_py()
         node = signed(sets.nodes)
         links = np.asarray(_cluster(sets, percent, side), np.int64).reshape(-1, 2)

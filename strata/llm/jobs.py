@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, jaccard, main_text, packing, quality, substrings, token_files, toxicity,
-                        vector_pairs)
+from strata.llm import (byte_bpe, jaccard, main_text, packing, quality, substrings, suffixes, token_files,
+                        toxicity, vector_pairs)
 from strata.session import new_work_dir
 from strata.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def near_vectors_job(spark: SparkSession, base: str) -> DataFrame:
 def main_text_job(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract_main_text(read_table(spark, base, "pages"))
+
+
+def repeated_bytes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes that each document keeps once strings of 100 bytes that start earlier are cut."""
+    return suffixes.remove_repeated_bytes(read_table(spark, base, "documents"))
