@@ -262,11 +262,13 @@ def near_duplicate_groups(docs: DataFrame, *, n: int = 5, percent: int = 80) ->
     """(doc_id, n_shingles, component_id) of every row.
 
     ``component_id`` is the smallest doc_id reachable over links of at least
-    ``percent`` similarity, the row's own for texts without partners.
+    ``percent`` similarity, the row's own for texts without partners.  Rows without a
+    doc_id link with nothing and have none.
     """
+    named_docs = docs.where("doc_id is not null")
     classes = stored(shingle_classes(docs, n), "shingle-classes")
-    groups = stored(connected_components(candidate_edges(docs, n, percent)), "candidate-groups")
-    first = (classes.where("node is not null").groupBy("node")
+    groups = stored(connected_components(candidate_edges(named_docs, n, percent)), "candidate-groups")
+    first = (classes.where("node is not null and doc_id is not null").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     links = verified_links(docs, first.join(groups, "node"), n, percent)
     clusters = connected_components(links)
@@ -275,7 +277,8 @@ def near_duplicate_groups(docs: DataFrame, *, n: int = 5, percent: int = 80) ->
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_node = named.join(smallest, "component").select("node", "component_id")
     return (classes.join(of_node, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles",
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
 def keep_first_of_group(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
