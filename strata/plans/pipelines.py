@@ -10,6 +10,8 @@ leaves row counts unchanged.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from strata.session import ensure_utc
 from strata.sources.catalog import TableStore
 from strata.sources.files import folder_status, path_exists
 from strata.sources import loads
+from strata.sources.tables import replace_table
 from strata.sources.files import read_csv_folder, read_csv_paths
 
 SECURE_VIEW = "customers_secure_v"
@@ -100,7 +103,7 @@ def load_bronze(spark: SparkSession, landing: dict[str, str], store: TableStore,
             results.append((entity, "OK", stored.count(), None))
         except Exception as exc:  # isolate the entity, report, continue
             count = store.read(entity).count() if store.exists(entity) else 0
-            results.append((entity, "FAILED", count, str(exc)[:500]))
+            results.append((entity, "FAILED", count, str(exc)))
     if strict and any(r[1] != "OK" for r in results):
         raise LayerFailed("bronze", results)
     return results
@@ -116,7 +119,11 @@ CLEANERS = {
 
 def load_silver(spark: SparkSession, bronze: TableStore, store: TableStore, as_of, processed_at,
                 strict: bool = False) -> list[tuple]:
-    """Clean every bronze table into silver, keeping every row; upsert by key on re-runs.
+    """Clean every bronze table into silver, keeping every row.
+
+    A silver table is rebuilt whenever its bronze table has a new version, so
+    it holds every bronze row whatever stamp a load carried; without a new
+    version it stays as it is.
 
     Returns ``(table_name, row_count, bad_dates, blank_merchants, status, error)``.
     """
@@ -127,29 +134,18 @@ def load_silver(spark: SparkSession, bronze: TableStore, store: TableStore, as_o
     results = []
     for entity in ENTITIES:
         try:
-            source = bronze.read(entity)
-            mark = f"{store.root}/_bronze_marks/{entity}"
-            if store.exists(entity) and path_exists(spark, mark):
-                # only bronze rows stamped after the last silver load
-                seen = spark.read.parquet(mark).agg(F.max("stamp").alias("__seen"))
-                source = source.crossJoin(F.broadcast(seen)) \
-                    .filter(F.col("processDate") > F.col("__seen")).drop("__seen")
-                if source.limit(1).count() == 0:
-                    stored = store.read(entity)
-                    results.append(_silver_result(entity, stored))
-                    continue
-            latest = bronze.read(entity).agg(F.max("processDate").alias("stamp"))
-            cleaned = CLEANERS[entity](source.drop("processDate"), as_of)
-            cleaned = cleaned.withColumn("processDate", timestamp_literal(processed_at))
-            if store.exists(entity):
-                order = None if entity != "transactions" else cleaned.columns
-                cleaned = upsert(store.read(entity), cleaned, schemas.KEYS[entity], order_by=order)
-            stored = store.write(entity, cleaned)
-            latest.write.mode("append").parquet(mark)
+            mark, version = f"{store.root}/_bronze_versions/{entity}", bronze.version(entity)
+            if (store.exists(entity) and path_exists(spark, mark)
+                    and not spark.read.parquet(mark).where(F.col("version") == version).isEmpty()):
+                results.append(_silver_result(entity, store.read(entity)))
+                continue
+            cleaned = CLEANERS[entity](bronze.read(entity).drop("processDate"), as_of)
+            stored = store.write(entity, cleaned.withColumn("processDate", timestamp_literal(processed_at)))
+            spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(mark)
             results.append(_silver_result(entity, stored))
             continue
         except Exception as exc:  # isolate the entity, report, continue
-            results.append((entity, 0, 0, 0, "FAILED", str(exc)[:500]))
+            results.append((entity, 0, 0, 0, "FAILED", str(exc)))
     if strict and any(r[4] != "OK" for r in results):
         raise LayerFailed("silver", [(r[0], r[4]) for r in results])
     return results
@@ -190,8 +186,9 @@ def publish_gold(spark: SparkSession, silver_store: TableStore, store: TableStor
     store.write("txn_summary_by_region", gold.txn_summary_by_region(fact).withColumn("processDate", stamp))
     store.write("customer_lifetime_value",
                 gold.customer_lifetime_value(fact).withColumn("processDate", stamp))
-    store.write("dormant_account_alerts", gold.dormant_account_alerts(
+    alerts = store.write("dormant_account_alerts", gold.dormant_account_alerts(
         t["accounts"], t["customers"], t["transactions"], as_of).withColumn("processDate", stamp))
+    store.write("activity_flag_counts", gold.activity_flag_counts(alerts).withColumn("processDate", stamp))
     out = [("customers_secure_view", "view", store.read(SECURE_VIEW).count())]
     out += [(name, "table", store.read(name).count()) for name in GOLD_TABLES]
     return out
@@ -284,8 +281,9 @@ def run_batch_pipeline(spark: SparkSession, landing: dict[str, str], wh: Warehou
         if wh["gold"].exists(name):
             counts.append(("gold", name, wh["gold"].read(name).count()))
     try:
-        report = run_diagnostics(spark, wh)
+        report = replace_table(run_diagnostics(spark, wh), f"{wh['gold'].root}/_diagnostics/{uuid.uuid4().hex}")
     except Exception:  # diagnostics never hide the layer results
+        logging.getLogger(__name__).exception("the diagnostics failed")
         report = None
     result = spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
     return PipelineRun(result, report, failure)

@@ -16,14 +16,20 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "strata", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured the way the jobs expect to run."""
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """A session configured the way the jobs expect to run.
+
+    Local sessions default to 8 shuffle partitions; a cluster keeps its own setting.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            shuffle_partitions = shuffle_partitions or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
         builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

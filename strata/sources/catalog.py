@@ -33,6 +33,11 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def version(self, table: str) -> str:
+        """The folder of the table's current version."""
+        detail = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}")
+        return detail.where("col_name = 'Location'").first()["data_type"]
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the next version of ``table`` and return the stored rows."""
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"

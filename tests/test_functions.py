@@ -15,11 +15,11 @@ def one(spark, expr, value, schema="v string"):
 
 def test_mask_examples(spark):
     # made-up personal data, for the test only
-    assert one(spark, masking.mask_ssn("v"), "821-18-1750") == "XXX-XX-1750"
-    assert one(spark, masking.mask_email("v"), "donna.green@gmail.com") == "do***@gmail.com"
-    assert one(spark, masking.mask_phone("v"), "(570) 791-4150") == "(***) ***-4150"
-    assert one(spark, masking.mask_account("v"), "123456789012") == "********9012"
-    assert one(spark, masking.mask_address("v"), "3833 Hill St") == "Hill St"
+    assert one(spark, masking.mask_ssn("v"), "537-64-2918") == "XXX-XX-2918"
+    assert one(spark, masking.mask_email("v"), "petra@mail.example") == "pe***@mail.example"
+    assert one(spark, masking.mask_phone("v"), "(312) 555-0148") == "(***) ***-0148"
+    assert one(spark, masking.mask_account("v"), "905511778834") == "********8834"
+    assert one(spark, masking.mask_address("v"), "77 Larch Rd") == "Larch Rd"
 
 
 def test_masks_keep_null_and_short_values(spark):
@@ -35,10 +35,10 @@ def test_masks_keep_null_and_short_values(spark):
 def test_sql_mask_functions_match_columns(spark):
     names = masking.register_mask_functions(spark, temporary=True)
     assert names == list(masking.MASK_FUNCTIONS_SQL)
-    row = spark.sql("SELECT mask_ssn('821-18-1750') a, mask_email('donna.green@gmail.com') b, "
-                    "mask_phone('(570) 791-4150') c, mask_account('123456789012') d, "
-                    "mask_address('3833 Hill St') e").first()
-    assert tuple(row) == ("XXX-XX-1750", "do***@gmail.com", "(***) ***-4150", "********9012", "Hill St")
+    row = spark.sql("SELECT mask_ssn('537-64-2918') a, mask_email('petra@mail.example') b, "
+                    "mask_phone('(312) 555-0148') c, mask_account('905511778834') d, "
+                    "mask_address('77 Larch Rd') e").first()
+    assert tuple(row) == ("XXX-XX-2918", "pe***@mail.example", "(***) ***-0148", "********8834", "Larch Rd")
 
 
 def test_blank_to_default(spark):
