@@ -64,9 +64,13 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys that several documents hold, with the smallest of those."""
-    return (rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-            .where("first_doc < last_doc").drop("last_doc"))
+    """The keys that several documents hold, with the smallest of those.
+
+    They are stored, so that a join with them shuffles both sides afresh and
+    Spark can split the rows of a very common key over several tasks.
+    """
+    return stored(rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                  .where("first_doc < last_doc").drop("last_doc"), "shared-keys")
 
 
 def _whole_windows(marked: DataFrame, length: int) -> DataFrame:
