@@ -45,9 +45,16 @@ def half_up_quotient_sql(num: str, den: str) -> str:
 
 def money_avg(c: str) -> Column:
     """Exact mean rounded half-up to 2 places; NULL over no values."""
-    total = f"sum(CAST(CAST(`{c}` AS DECIMAL(18,2)) * 100 AS BIGINT))"
-    count = f"count(`{c}`)"
-    return F.expr(f"CAST({half_up_quotient_sql(total, count)} AS DECIMAL(18,0)) / 100").cast(MONEY)
+    return _mean(f"sum(CAST(CAST(`{c}` AS DECIMAL(18,2)) * 100 AS BIGINT))", f"count(`{c}`)")
+
+
+def money_avg_of_sums(total: str, count: str) -> Column:
+    """The mean as ``money_avg`` gives it, from partial sums and their numbers of amounts."""
+    return _mean(f"sum(CAST(`{total}` * 100 AS BIGINT))", f"sum(`{count}`)")
+
+
+def _mean(cents_sql: str, count_sql: str) -> Column:
+    return F.expr(f"CAST({half_up_quotient_sql(cents_sql, count_sql)} AS DECIMAL(18,0)) / 100").cast(MONEY)
 
 
 def round_half_up(c, places: int = 2) -> Column:

@@ -70,13 +70,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str],
         assert_unique_keys(source, keys)
         winners = source.filter(_all_keys_not_null(keys))
     null_keyed = source.filter(~_all_keys_not_null(keys))
-    t, w = target.alias("t"), winners.alias("w")
+    # rows without a key match nothing; in the join they would all meet in one task
+    unkeyed = target.filter(~_all_keys_not_null(keys))
+    t, w = target.filter(_all_keys_not_null(keys)).alias("t"), winners.alias("w")
     matched_flag = F.col(f"w.{keys[0]}").isNotNull()
     updated = t.join(w, _key_match("t", "w", keys), "left").select(*[
         F.when(matched_flag, F.col(f"w.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
         for c in target.columns])
     inserted = w.join(t.select(*keys).alias("t"), _key_match("w", "t", keys), "left_anti")
-    return updated.unionByName(inserted.select(*target.columns)).unionByName(null_keyed)
+    return (updated.unionByName(inserted.select(*target.columns))
+            .unionByName(unkeyed).unionByName(null_keyed))
 
 
 def merge_with_delete(target: DataFrame, source: DataFrame, keys: list[str],

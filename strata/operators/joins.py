@@ -3,8 +3,9 @@
 ``lookup_join`` picks the strategy from measured sizes instead of trusting
 estimates: a lookup side with a proven small size is broadcast; otherwise the
 join shuffles, and keys that hold a large share of the fact rows (one account
-may carry a tenth of all transactions) are split off and joined by broadcast
-against only their own lookup rows, so no single task receives a hot key.
+may carry a tenth of all transactions) are dealt to several tasks, each with
+its own copy of the key's lookup rows.  Fact rows without a key match nothing
+and are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import new_work_dir
+from strata.sources.tables import replace_table
+
 # Broadcast only lookup sides whose measured size is under these bounds.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# A key holding more fact rows than this is joined on the hot path.
+# A key holding more fact rows than this is dealt to several tasks.
 HOT_KEY_ROWS = 1_000_000
 
 
@@ -41,6 +45,21 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     return df.limit(limit + 1).count() <= limit
 
 
+def hot_keys(fact: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """(__hot_key, __parts) of the keys with more than ``rows_per_task`` rows, counted once and stored.
+
+    Should they be too many to broadcast, only the hottest are listed.
+    """
+    counts = (fact.groupBy(F.col(key).alias("__hot_key")).count()
+              .filter(F.col("__hot_key").isNotNull() & (F.col("count") > rows_per_task)))
+    hot = replace_table(counts, new_work_dir(fact.sparkSession, "hot-keys"))
+    least = rows_per_task
+    while not fits_broadcast(hot):
+        least *= 10
+        hot = hot.filter(F.col("count") > least)
+    return hot.select("__hot_key", F.ceil(F.col("count") / rows_per_task).cast("long").alias("__parts"))
+
+
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
                 how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
                 hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -54,18 +73,14 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: s
     if fits_broadcast(lookup, max_rows=max_broadcast_rows):
         return fact.join(F.broadcast(lookup), cond, how)
 
-    hot = (fact.groupBy(fact_key).count()
-           .filter(F.col(fact_key).isNotNull() & (F.col("count") > hot_key_rows))
-           .select(F.col(fact_key).alias("__hot_key")))
-    if not fits_broadcast(hot, max_rows=max_broadcast_rows):
-        raise ValueError("too many hot keys to split; raise hot_key_rows")
-    if hot.limit(1).count() == 0:
-        return fact.join(lookup, cond, how)
-
-    hot_keys = F.broadcast(hot)
-    fact_hot = fact.join(hot_keys, F.col(fact_key) == F.col("__hot_key"), "left_semi")
-    fact_cold = fact.join(hot_keys, F.col(fact_key) == F.col("__hot_key"), "left_anti")
-    lookup_hot = lookup.join(hot_keys, F.col(lookup_key) == F.col("__hot_key"), "left_semi")
-    cold = fact_cold.join(lookup, cond, how)
-    warm = fact_hot.join(F.broadcast(lookup_hot), cond, how)
-    return cold.unionByName(warm)
+    hot = F.broadcast(hot_keys(fact, fact_key, hot_key_rows))
+    spread = F.xxhash64(*fact.columns)
+    fact_part = (F.when(F.col(fact_key).isNull(), spread)
+                 .otherwise(F.coalesce(F.pmod(spread, F.col("__parts")), F.lit(0))))
+    dealt = (fact.join(hot, F.col(fact_key) == F.col("__hot_key"), "left")
+             .withColumn("__fact_part", fact_part).drop("__hot_key", "__parts"))
+    parts = F.sequence(F.lit(0).cast("long"), F.coalesce("__parts", F.lit(1)) - 1)
+    copies = (lookup.join(hot, F.col(lookup_key) == F.col("__hot_key"), "left")
+              .withColumn("__lookup_part", F.explode(parts)).drop("__hot_key", "__parts"))
+    return (dealt.join(copies, cond & (F.col("__fact_part") == F.col("__lookup_part")), how)
+            .drop("__fact_part", "__lookup_part"))

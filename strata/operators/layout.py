@@ -37,10 +37,11 @@ def compact(df: DataFrame, target: str, target_bytes: int = TARGET_FILE_BYTES) -
 def cluster_by_range(df: DataFrame, columns: list[str], target: str, files: int) -> DataFrame:
     """Rewrite ``df`` range-partitioned and sorted by ``columns`` (NULLs first).
 
-    Every file then holds one contiguous, sorted key range.
+    Every file then holds one contiguous, sorted key range.  A key with more
+    rows than a file should hold is continued in the next ones.
     """
     order = [F.col(c).asc_nulls_first() for c in columns]
-    df.repartitionByRange(files, *order).sortWithinPartitions(*order) \
+    df.repartitionByRange(files, *order, F.xxhash64(*df.columns)).sortWithinPartitions(*order) \
         .write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.parquet(target)
 

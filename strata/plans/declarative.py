@@ -30,11 +30,7 @@ GOLD_DATASETS = ["customers_secure_table", "transactions_enriched", "txn_summary
 
 def refresh_gold(spark: SparkSession, clean: dict[str, DataFrame], root: str, as_of,
                  processed_at) -> list[tuple[str, int]]:
-    """Recompute and store every gold dataset (a new version each refresh), unsorted.
-
-    The fact is stored first and both fact marts read the stored fact, so
-    the star join runs once per refresh.
-    """
+    """Recompute and store every gold dataset (a new version each refresh), unsorted."""
     ensure_utc(spark)
     version = uuid.uuid4().hex[:12]
     stamp = timestamp_literal(processed_at)
@@ -46,14 +42,14 @@ def refresh_gold(spark: SparkSession, clean: dict[str, DataFrame], root: str, as
 
     stored = {"customers_secure_table": store(
         "customers_secure_table", gold.customers_secure_table(clean["customers"], processed_at))}
-    fact = store("transactions_enriched", gold.transactions_enriched(
-        clean["transactions"], clean["accounts"], clean["customers"], clean["branches"]
-    ).withColumn("processDate", stamp))
-    stored["transactions_enriched"] = fact
+    star = clean["transactions"], clean["accounts"], clean["customers"], clean["branches"]
+    stored["transactions_enriched"] = store(
+        "transactions_enriched", gold.transactions_enriched(*star).withColumn("processDate", stamp))
+    activity = gold.account_activity(*star)
     stored["txn_summary_by_region"] = store(
-        "txn_summary_by_region", gold.txn_summary_by_region(fact).withColumn("processDate", stamp))
+        "txn_summary_by_region", gold.txn_summary_by_region(activity).withColumn("processDate", stamp))
     stored["customer_lifetime_value"] = store(
-        "customer_lifetime_value", gold.customer_lifetime_value(fact).withColumn("processDate", stamp))
+        "customer_lifetime_value", gold.customer_lifetime_value(activity).withColumn("processDate", stamp))
     stored["dormant_account_alerts"] = store("dormant_account_alerts", gold.dormant_account_alerts(
         clean["accounts"], clean["customers"], clean["transactions"], as_of
     ).withColumn("processDate", stamp))

@@ -4,9 +4,9 @@ Plan shape.  The three dimensions are joined to each other first (they are
 dimension-sized), giving one wide account dimension; the fact then makes a
 single join to it, so the large transaction table shuffles at most once
 instead of three times.  ``lookup_join`` broadcasts the dimension only when
-its measured size is small and splits hot accounts off otherwise.  The marts
-aggregate with map-side partial aggregation, so a region or customer holding
-a third of the rows is combined before the shuffle.
+its measured size is small and splits hot accounts otherwise.  The marts sum
+the fact up per account, combined on the map side, and only then join one row
+per account to its region and customer.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import as_date_literal, days_between
 from strata.functions.masking import mask_account, mask_address, mask_email, mask_phone, mask_ssn
-from strata.functions.money import cents, money_avg, money_sum, money_sum_where
+from strata.functions.money import money_avg_of_sums, money_sum, money_sum_where
 from strata.operators.joins import lookup_join
 from strata.plans import silver
 from strata.plans.silver import AS_OF
@@ -78,33 +78,58 @@ def enriched_from_feed(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame
     return transactions_enriched(t["transactions"], t["accounts"], t["customers"], t["branches"])
 
 
-def txn_summary_by_region(enriched: DataFrame) -> DataFrame:
-    """Regional KPIs over fact rows with a known region."""
-    return (enriched.filter(F.col("branch_region").isNotNull())
+def activity_from_feed(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    t = silver.silver_tables(spark, base, as_of)
+    return account_activity(t["transactions"], t["accounts"], t["customers"], t["branches"])
+
+
+def account_activity(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
+                     branches: DataFrame) -> DataFrame:
+    """One row per transacting account: its transaction totals with customer and branch attributes.
+
+    Region and customer depend on the account alone, so the fact is summed up
+    per account before it meets the dimension.
+    """
+    totals = (transactions.filter(F.col("account_id").isNotNull())
+              .groupBy("account_id")
+              .agg(F.count(F.lit(1)).alias("txn_count"),
+                   F.count("amount").alias("amount_count"),
+                   money_sum("amount").alias("net"),
+                   money_sum_where(F.col("is_credit"), "amount").alias("credits"),
+                   money_sum_where(~F.col("is_credit"), "amount").alias("debits"),
+                   F.min("transaction_date").alias("first_date"),
+                   F.max("transaction_date").alias("last_date")))
+    dim = account_dimension(accounts, customers, branches)
+    return totals.join(dim, F.col("account_id") == F.col("__account_key")).drop("__account_key")
+
+
+def txn_summary_by_region(activity: DataFrame) -> DataFrame:
+    """Regional KPIs over the activity of accounts with a known region."""
+    return (activity.filter(F.col("branch_region").isNotNull())
             .groupBy("branch_region")
             .agg(F.count_distinct("customer_id").alias("unique_customers"),
                  F.count_distinct("account_id").alias("unique_accounts"),
-                 F.count(F.lit(1)).alias("total_transactions"),
-                 money_sum_where(F.col("is_credit"), "amount").alias("total_credits"),
-                 money_sum_where(~F.col("is_credit"), "amount").alias("total_debits"),
-                 money_avg("amount").alias("avg_txn_amount"),
-                 money_sum("amount").alias("net_flow")))
+                 F.sum("txn_count").alias("total_transactions"),
+                 money_sum("credits").alias("total_credits"),
+                 money_sum("debits").alias("total_debits"),
+                 money_avg_of_sums("net", "amount_count").alias("avg_txn_amount"),
+                 money_sum("net").alias("net_flow")))
 
 
-def customer_lifetime_value(enriched: DataFrame) -> DataFrame:
+def customer_lifetime_value(activity: DataFrame) -> DataFrame:
     """Per transacting customer: accounts, count, net change, inflow, outflow and span."""
-    agg = (enriched.filter(F.col("customer_id").isNotNull())
+    agg = (activity.filter(F.col("customer_id").isNotNull())
            .groupBy("customer_id")
            .agg(F.max("customer_name").alias("customer_name"),
                 F.max("customer_state").alias("customer_state"),
                 F.max("customer_age").alias("customer_age"),
                 F.count_distinct("account_id").alias("account_count"),
-                F.count(F.lit(1)).alias("total_transactions"),
-                money_sum("amount").alias("net_balance_change"),
-                money_sum_where(F.col("is_credit"), "amount").alias("total_inflow"),
-                F.abs(money_sum_where(~F.col("is_credit"), "amount")).alias("total_outflow"),
-                F.min("transaction_date").alias("first_transaction_date"),
-                F.max("transaction_date").alias("last_transaction_date")))
+                F.sum("txn_count").alias("total_transactions"),
+                money_sum("net").alias("net_balance_change"),
+                money_sum("credits").alias("total_inflow"),
+                F.abs(money_sum("debits")).alias("total_outflow"),
+                F.min("first_date").alias("first_transaction_date"),
+                F.max("last_date").alias("last_transaction_date")))
     return agg.withColumn(
         "days_active",
         days_between(F.to_date("last_transaction_date"), F.to_date("first_transaction_date")))
@@ -195,11 +220,11 @@ def transactions_enriched_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def txn_summary_by_region_job(spark: SparkSession, base: str) -> DataFrame:
-    return txn_summary_by_region(enriched_from_feed(spark, base))
+    return txn_summary_by_region(activity_from_feed(spark, base))
 
 
 def customer_lifetime_value_job(spark: SparkSession, base: str) -> DataFrame:
-    return customer_lifetime_value(enriched_from_feed(spark, base))
+    return customer_lifetime_value(activity_from_feed(spark, base))
 
 
 def last_activity_job(spark: SparkSession, base: str) -> DataFrame:

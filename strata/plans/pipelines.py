@@ -172,7 +172,6 @@ def publish_gold(spark: SparkSession, silver_store: TableStore, store: TableStor
                  processed_at) -> list[tuple]:
     """Masking functions, the secure view, the fact and the three marts.
 
-    The fact is stored once and both fact marts read the stored fact.
     Returns ``(object_name, object_kind, row_count)`` per published object.
     """
     ensure_utc(spark)
@@ -181,11 +180,12 @@ def publish_gold(spark: SparkSession, silver_store: TableStore, store: TableStor
               + secure_view_sql(store.database, silver_store.name("customers")))
     t = {e: silver_store.read(e) for e in ENTITIES}
     stamp = timestamp_literal(processed_at)
-    fact = store.write("transactions_enriched", gold.transactions_enriched(
-        t["transactions"], t["accounts"], t["customers"], t["branches"]).withColumn("processDate", stamp))
-    store.write("txn_summary_by_region", gold.txn_summary_by_region(fact).withColumn("processDate", stamp))
+    star = t["transactions"], t["accounts"], t["customers"], t["branches"]
+    store.write("transactions_enriched", gold.transactions_enriched(*star).withColumn("processDate", stamp))
+    activity = gold.account_activity(*star)
+    store.write("txn_summary_by_region", gold.txn_summary_by_region(activity).withColumn("processDate", stamp))
     store.write("customer_lifetime_value",
-                gold.customer_lifetime_value(fact).withColumn("processDate", stamp))
+                gold.customer_lifetime_value(activity).withColumn("processDate", stamp))
     alerts = store.write("dormant_account_alerts", gold.dormant_account_alerts(
         t["accounts"], t["customers"], t["transactions"], as_of).withColumn("processDate", stamp))
     store.write("activity_flag_counts", gold.activity_flag_counts(alerts).withColumn("processDate", stamp))

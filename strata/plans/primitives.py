@@ -59,7 +59,7 @@ def table_replace(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild a table from a query, twice; the second version replaces the first."""
     store = TableStore(spark, f"strata_replace_{uuid.uuid4().hex[:8]}",
                        new_work_dir(spark, "replace")).create()
-    summary = gold.txn_summary_by_region(gold.enriched_from_feed(spark, base))
+    summary = gold.txn_summary_by_region(gold.activity_from_feed(spark, base))
     store.write("txn_summary_by_region", summary)
     return store.write("txn_summary_by_region", summary)
 
@@ -75,7 +75,7 @@ def materialized_view(spark: SparkSession, base: str) -> DataFrame:
     """Recompute and store a named batch result (the regional mart)."""
     store = TableStore(spark, f"strata_mv_{uuid.uuid4().hex[:8]}", new_work_dir(spark, "mv")).create()
     return store.write("txn_summary_by_region",
-                       gold.txn_summary_by_region(gold.enriched_from_feed(spark, base)))
+                       gold.txn_summary_by_region(gold.activity_from_feed(spark, base)))
 
 
 def with_staging_columns(df: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def test_fail_rule_raises_before_writing(spark, scratch):
 
 
 def test_lookup_join_hot_key_split_equals_plain_join(spark):
-    fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0), (None, 0)],
+    fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0)] + [(None, i) for i in range(40)],
                                  "fk long, n int")
     dim = spark.createDataFrame([(1, "one"), (2, "two")], "pk long, name string")
     plain = sorted(map(tuple, fact.join(dim, F.col("fk") == F.col("pk"), "left").collect()), key=str)
@@ -57,6 +57,15 @@ def test_layout_rewrites_keep_rows(spark, scratch):
     assert layout.multiset_equal(df, layout.compact(clustered, f"{scratch}/k"))
 
 
+def test_clustering_splits_a_hot_key(spark, scratch):
+    df = spark.range(0, 8000).select(F.when(F.col("id") % 2 == 0, 20).otherwise(F.col("id") % 37).alias("a"), "id")
+    files = layout.file_ranges(layout.cluster_by_range(df, ["a"], f"{scratch}/hot", 8), ["a"]).collect()
+    assert sum(r["row_count"] for r in files) == 8000
+    assert max(r["row_count"] for r in files) < 2000
+    ranges = sorted((r["min_a"], r["max_a"]) for r in files)
+    assert all(ranges[i][1] <= ranges[i + 1][0] for i in range(len(ranges) - 1))
+
+
 def test_column_profile(spark):
     df = spark.createDataFrame([(1, "b"), (None, "a"), (3, "a")], "x long, s string")
     prof = {r["column_name"]: r for r in audits.column_profile(df).collect()}
