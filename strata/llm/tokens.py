@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-MEMORY_WORDS = 100_000
+MEMORY_WORDS = 300_000
 #: Unicode white space, as the split patterns of byte-level tokenizers see it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: A word with the one blank before it, or white space that no word takes.
