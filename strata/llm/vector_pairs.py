@@ -22,29 +22,38 @@ from strata.llm.graphs import connected_components, stored
 
 BLOCK = 2000
 LEAF = 48
+LEAST_MEMBERS = 32  # a ball is split only into parts that hold this many on average
 
 
 class CoverNode:
-    """Members of a ball: a centre, the distance of the farthest member, and finer nodes."""
+    """Members of a ball: a centre, the distance of the farthest member, and finer nodes.
+
+    A ball whose halves would hold few members each stays whole: its members are
+    compared in one matrix product, which is cheaper than visiting many tiny balls.
+    """
 
     def __init__(self, points: np.ndarray, members: np.ndarray, center: int, spread: float):
         self.members, self.center = members, points[center]
         away = np.linalg.norm(points[members] - self.center, axis=1)
         self.radius = float(away.max())
-        self.children: list[CoverNode] = []
-        if len(members) <= LEAF or self.radius == 0:
-            return
-        while spread >= self.radius:
-            spread /= 2
-        left = members
-        while len(left):  # the first uncovered member becomes the next centre
-            near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= spread
-            self.children.append(CoverNode(points, left[near], int(left[0]), spread / 2))
-            left = left[~near]
+        parts: list[tuple[int, np.ndarray]] = []
+        if len(members) > LEAF and self.radius > 0:
+            while spread >= self.radius:
+                spread /= 2
+            left = members
+            while len(left) and len(parts) <= len(members) // LEAST_MEMBERS:
+                near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= spread
+                parts.append((int(left[0]), left[near]))  # the first uncovered member is the next centre
+                left = left[~near]
+            if len(left):
+                parts = []
+        self.children = [CoverNode(points, part, first, spread / 2) for first, part in parts]
+        finer = self.children or [self]
+        self.centers, self.radii = np.array([x.center for x in finer]), np.array([x.radius for x in finer])
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray | None, least: float):
-    """Index arrays (i, j) of pairs with a cosine of ``least`` or more; i < j within one block."""
+    """Index arrays (i, j) of pairs with a cosine of ``least`` or more, each once; one block without ``right``."""
     def unit(x: np.ndarray) -> np.ndarray:
         return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -56,22 +65,33 @@ def linked_pairs(left: np.ndarray, right: np.ndarray | None, least: float):
     waiting = [(first, second)]
     while waiting:
         x, y = waiting.pop()
-        if x is not y and np.linalg.norm(x.center - y.center) - x.radius - y.radius > reach:
+        if x.children or y.children:
+            apart = np.sqrt(np.maximum(0, 2 - 2 * (x.centers @ y.centers.T)))
+            near = apart - x.radii[:, None] - y.radii <= reach
+            if x is y:
+                near = np.triu(near)
+            finer_x, finer_y = x.children or [x], y.children or [y]
+            waiting += [(finer_x[i], finer_y[j]) for i, j in np.argwhere(near)]
             continue
-        if x is y and x.children:
-            waiting += [(x.children[i], x.children[j]) for i in range(len(x.children)) for j in range(i, len(x.children))]
-        elif not x.children and not y.children:
-            i, j = np.nonzero(a[x.members] @ b[y.members].T >= least)
-            i, j = x.members[i], y.members[j]
-            if right is None:
-                keep = i < j if x is y else slice(None)
-                i, j = i[keep], j[keep]
-            if len(i):
-                yield i, j
-        elif x.children and (not y.children or x.radius >= y.radius):
-            waiting += [(child, y) for child in x.children]
-        else:
-            waiting += [(x, child) for child in y.children]
+        i, j = np.nonzero(a[x.members] @ b[y.members].T >= least)
+        i, j = x.members[i], y.members[j]
+        if x is y:
+            i, j = i[i < j], j[i < j]
+        if len(i):
+            yield i, j
+
+
+def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root`` (each vector's cluster, named by its first member) once the links (i, j) join clusters."""
+    one, two = root[i], root[j]
+    while len(apart := np.flatnonzero(one != two)):
+        one, two = one[apart], two[apart]
+        parent = np.arange(len(root))
+        np.minimum.at(parent, np.maximum(one, two), np.minimum(one, two))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        root, one, two = parent[root], parent[one], parent[two]
+    return root
 
 
 def embedding_groups(vectors: DataFrame, least: float = 0.93) -> DataFrame:
@@ -101,9 +121,7 @@ def embedding_groups(vectors: DataFrame, least: float = 0.93) -> DataFrame:
                 i, j = sides[0][i], sides[-1][j]
                 np.add.at(links, i, copies[j])
                 np.add.at(links, j, copies[i])
-                while len(apart := np.flatnonzero(root[i] != root[j])):
-                    one, two = sorted((root[i[apart[0]]], root[j[apart[0]]]))
-                    root[root == two] = one
+                root = join_roots(root, i, j)
         found = np.flatnonzero(links)
         return pa.table({"a": node[found], "b": node[root[found]], "n": links[found]})
 

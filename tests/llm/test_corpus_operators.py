@@ -215,6 +215,25 @@ def test_near_vectors(spark):
         vector_pairs.BLOCK = block
 
 
+@pytest.mark.parametrize("size, noise", [(48, 0.02), (48, 1.0), (3, 0.05)])
+def test_linked_pairs_equal_brute_force(size, noise):
+    random = np.random.default_rng(5)
+    centers = random.normal(size=(60, size))
+    points = centers[random.integers(0, 60, 900)] + noise * random.normal(size=(900, size))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = {tuple(x) for x in np.argwhere(np.triu(unit @ unit.T >= 0.93, 1)).tolist()}
+    root, found = np.arange(900), []
+    for i, j in vector_pairs.linked_pairs(points, None, 0.93):
+        found += zip(np.minimum(i, j).tolist(), np.maximum(i, j).tolist())
+        root = vector_pairs.join_roots(root, i, j)
+    assert len(found) == len(expected) and set(found) == expected
+    smallest = list(range(900))
+    while any(smallest[i] != smallest[j] for i, j in expected):
+        for i, j in expected:
+            smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+    assert root.tolist() == smallest
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home page</a></nav>
       <div class="ad">Cheap shoes for all of you</div><article><h1>Frost &amp; ice</h1><p>The lake froze <b>over</b> last
