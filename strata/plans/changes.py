@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import timestamp_literal
 from strata.operators import changes
 from strata.session import ensure_utc, new_work_dir
+from strata.sources.catalog import shared_store
 from strata.sources.tables import read_table, replace_table
 
 KEY, SEQUENCE, TIEBREAK = "customer_id", "changed_at", "change_id"
@@ -122,14 +123,15 @@ def restore_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_with_delete_job(spark: SparkSession, base: str) -> DataFrame:
-    """Latest change per customer merged into the customer contact table."""
+    """Latest change per customer merged into the stored customer contact table, in its place."""
     ensure_utc(spark)
     cols = [KEY, "email", "phone", "address", "city", "state"]
-    target = read_table(spark, base, "customers").select(*cols)
+    store = shared_store(spark, "silver")
+    target = store.write("customer_contacts", read_table(spark, base, "customers").select(*cols))
     feed = read_table(spark, base, "customer_updates")
     latest = changes.latest_per_key(feed, [KEY], [SEQUENCE, TIEBREAK])
     merged = changes.merge_with_delete(target, latest, [KEY], is_delete(), cols)
-    return replace_table(merged, f"{new_work_dir(spark, 'merge-delete')}/customers")
+    return store.write("customer_contacts", merged)
 
 
 def segment_migration_job(spark: SparkSession, base: str) -> DataFrame:

@@ -21,6 +21,7 @@ from strata.operators.joins import lookup_join
 from strata.plans import silver
 from strata.plans.silver import AS_OF
 from strata.session import ensure_utc
+from strata.sources.catalog import shared_store
 from strata.sources.tables import read_table
 
 ENRICHED_COLUMNS = [
@@ -78,20 +79,21 @@ def enriched_from_feed(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame
     return transactions_enriched(t["transactions"], t["accounts"], t["customers"], t["branches"])
 
 
-def activity_from_feed(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+def activity_from_feed(spark: SparkSession, base: str, as_of=AS_OF, by: tuple[str, ...] = ()) -> DataFrame:
     t = silver.silver_tables(spark, base, as_of)
-    return account_activity(t["transactions"], t["accounts"], t["customers"], t["branches"])
+    return account_activity(t["transactions"], t["accounts"], t["customers"], t["branches"], by)
 
 
 def account_activity(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
-                     branches: DataFrame) -> DataFrame:
+                     branches: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per transacting account: its transaction totals with customer and branch attributes.
 
     Region and customer depend on the account alone, so the fact is summed up
-    per account before it meets the dimension.
+    per account before it meets the dimension.  ``by`` names transaction
+    columns, such as the month, that split an account's totals.
     """
     totals = (transactions.filter(F.col("account_id").isNotNull())
-              .groupBy("account_id")
+              .groupBy("account_id", *by)
               .agg(F.count(F.lit(1)).alias("txn_count"),
                    F.count("amount").alias("amount_count"),
                    money_sum("amount").alias("net"),
@@ -220,11 +222,15 @@ def transactions_enriched_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def txn_summary_by_region_job(spark: SparkSession, base: str) -> DataFrame:
-    return txn_summary_by_region(activity_from_feed(spark, base))
+    """The regional mart, stored as a replaced table."""
+    return shared_store(spark, "gold").write(
+        "txn_summary_by_region", txn_summary_by_region(activity_from_feed(spark, base)))
 
 
 def customer_lifetime_value_job(spark: SparkSession, base: str) -> DataFrame:
-    return customer_lifetime_value(activity_from_feed(spark, base))
+    """The customer mart, stored as a replaced table."""
+    return shared_store(spark, "gold").write(
+        "customer_lifetime_value", customer_lifetime_value(activity_from_feed(spark, base)))
 
 
 def last_activity_job(spark: SparkSession, base: str) -> DataFrame:
@@ -233,8 +239,10 @@ def last_activity_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dormant_account_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    """The alert mart, stored as a replaced table."""
     t = silver.silver_tables(spark, base)
-    return dormant_account_alerts(t["accounts"], t["customers"], t["transactions"])
+    return shared_store(spark, "gold").write(
+        "dormant_account_alerts", dormant_account_alerts(t["accounts"], t["customers"], t["transactions"]))
 
 
 def activity_flag_counts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -248,9 +256,10 @@ def customers_secure_view_job(spark: SparkSession, base: str) -> DataFrame:
 
 def customers_secure_table_job(spark: SparkSession, base: str,
                                processed_at: str = "2025-01-02 00:00:00") -> DataFrame:
+    """The masked customer table, fully refreshed and stored."""
     ensure_utc(spark)
-    return customers_secure_table(silver.clean_customers(read_table(spark, base, "customers")),
-                                  processed_at)
+    masked = customers_secure_table(silver.clean_customers(read_table(spark, base, "customers")), processed_at)
+    return shared_store(spark, "gold").write("customers_secure", masked)
 
 
 # ---- reference SQL (DuckDB dialect) ----------------------------------------

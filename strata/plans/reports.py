@@ -70,14 +70,14 @@ def category_summary(accounts: DataFrame) -> DataFrame:
                  F.max("balance").alias("max_balance")))
 
 
-def monthly_flow_by_region(enriched: DataFrame) -> DataFrame:
-    """Monthly count, credits, debits and net flow per region."""
-    return (enriched.filter(F.col("branch_region").isNotNull() & F.col("txn_year_month").isNotNull())
+def monthly_flow_by_region(activity: DataFrame) -> DataFrame:
+    """Monthly count, credits, debits and net flow per region, from account totals by month."""
+    return (activity.filter(F.col("branch_region").isNotNull() & F.col("txn_year_month").isNotNull())
             .groupBy("branch_region", "txn_year_month")
-            .agg(F.count(F.lit(1)).alias("txn_count"),
-                 money_sum_where(F.col("is_credit"), "amount").alias("total_credits"),
-                 money_sum_where(~F.col("is_credit"), "amount").alias("total_debits"),
-                 money_sum("amount").alias("net_flow")))
+            .agg(F.sum("txn_count").alias("txn_count"),
+                 money_sum("credits").alias("total_credits"),
+                 money_sum("debits").alias("total_debits"),
+                 money_sum("net").alias("net_flow")))
 
 
 def merchant_spend_summary(transactions: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def approx_amount_percentiles(transactions: DataFrame, accuracy: int = 10_000) -
                       F.col("__p")[1].alias("p90"), F.col("__p")[2].alias("p99"))
 
 
-def customer_360(customers: DataFrame, accounts: DataFrame, enriched: DataFrame,
+def customer_360(customers: DataFrame, accounts: DataFrame, activity: DataFrame,
                  loan_payments: DataFrame) -> DataFrame:
     """One profile row per customer: accounts, balances, activity and loan payments."""
     acc = (accounts.filter(F.col("customer_id").isNotNull())
@@ -120,10 +120,9 @@ def customer_360(customers: DataFrame, accounts: DataFrame, enriched: DataFrame,
            .agg(F.count(F.lit(1)).alias("account_count"),
                 F.count_if(F.col("is_active")).alias("active_accounts"),
                 money_sum("balance").alias("total_balance")))
-    txn = (enriched.filter(F.col("customer_id").isNotNull())
+    txn = (activity.filter(F.col("customer_id").isNotNull())
            .groupBy(F.col("customer_id").alias("__txn_customer"))
-           .agg(F.count(F.lit(1)).alias("txn_count"),
-                F.max("transaction_date").alias("last_txn_date")))
+           .agg(F.sum("txn_count").alias("txn_count"), F.max("last_date").alias("last_txn_date")))
     loans = (loan_payments.filter(F.col("status") == "POSTED")
              .groupBy(F.col("customer_id").alias("__loan_customer"))
              .agg(money_sum("amount").alias("loans_paid")))
@@ -143,16 +142,16 @@ def customer_360(customers: DataFrame, accounts: DataFrame, enriched: DataFrame,
         F.coalesce("loans_paid", zero).alias("loans_paid"))
 
 
-def branch_performance(branches: DataFrame, accounts: DataFrame, enriched: DataFrame,
+def branch_performance(branches: DataFrame, accounts: DataFrame, activity: DataFrame,
                        alerts: DataFrame) -> DataFrame:
     """Per-branch scorecard: accounts, balances, volume, net flow, dormant accounts."""
     acc = (accounts.filter(F.col("branch_id").isNotNull())
            .groupBy(F.col("branch_id").alias("__acc_branch"))
            .agg(F.count(F.lit(1)).alias("account_count"),
                 money_sum("balance").alias("total_balance")))
-    txn = (enriched.filter(F.col("branch_id").isNotNull())
+    txn = (activity.filter(F.col("branch_id").isNotNull())
            .groupBy(F.col("branch_id").alias("__txn_branch"))
-           .agg(F.count(F.lit(1)).alias("txn_count"), money_sum("amount").alias("net_flow")))
+           .agg(F.sum("txn_count").alias("txn_count"), money_sum("net").alias("net_flow")))
     idle = alerts.filter(F.col("activity_flag").isin("DORMANT", "NEVER_USED")).select(
         F.col("account_id").alias("__idle_account"))
     acc_branch = accounts.select(F.col("account_id").alias("__ab_account"),
@@ -198,14 +197,14 @@ def inventory_status(part: DataFrame, lineitem: DataFrame, window_days: int = 30
                  F.sum("sales").alias("total_sales")))
 
 
-def channel_mix_by_region(enriched: DataFrame) -> DataFrame:
+def channel_mix_by_region(activity: DataFrame) -> DataFrame:
     """Share of each cleaned channel in a region's transactions (NULL channel its own group).
 
-    Counts are aggregated per (region, channel) first; the region total is a
-    window over those few aggregated rows.
+    Takes account totals by channel.  The region total is a window over one
+    row per region and channel.
     """
-    counts = (enriched.filter(F.col("branch_region").isNotNull())
-              .groupBy("branch_region", "channel").agg(F.count(F.lit(1)).alias("txn_count")))
+    counts = (activity.filter(F.col("branch_region").isNotNull())
+              .groupBy("branch_region", "channel").agg(F.sum("txn_count").alias("txn_count")))
     total = F.sum("txn_count").over(Window.partitionBy("branch_region"))
     with_total = counts.withColumn("__total", total)
     pct = F.expr(half_up_quotient_sql("txn_count * 10000", "__total")).cast("double") / 100
@@ -300,7 +299,7 @@ def category_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_flow_by_region_job(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_flow_by_region(gold.enriched_from_feed(spark, base))
+    return monthly_flow_by_region(gold.activity_from_feed(spark, base, by=("txn_year_month",)))
 
 
 def merchant_spend_summary_job(spark: SparkSession, base: str) -> DataFrame:
@@ -318,22 +317,20 @@ def approx_amount_percentiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_360_job(spark: SparkSession, base: str) -> DataFrame:
     t = silver.silver_tables(spark, base)
-    enriched = gold.transactions_enriched(t["transactions"], t["accounts"], t["customers"],
-                                          t["branches"])
-    return customer_360(t["customers"], t["accounts"], enriched,
+    activity = gold.account_activity(t["transactions"], t["accounts"], t["customers"], t["branches"])
+    return customer_360(t["customers"], t["accounts"], activity,
                         read_table(spark, base, "loan_payments"))
 
 
 def branch_performance_job(spark: SparkSession, base: str) -> DataFrame:
     t = silver.silver_tables(spark, base)
-    enriched = gold.transactions_enriched(t["transactions"], t["accounts"], t["customers"],
-                                          t["branches"])
+    activity = gold.account_activity(t["transactions"], t["accounts"], t["customers"], t["branches"])
     alerts = gold.dormant_account_alerts(t["accounts"], t["customers"], t["transactions"])
-    return branch_performance(t["branches"], t["accounts"], enriched, alerts)
+    return branch_performance(t["branches"], t["accounts"], activity, alerts)
 
 
 def channel_mix_by_region_job(spark: SparkSession, base: str) -> DataFrame:
-    return channel_mix_by_region(gold.enriched_from_feed(spark, base))
+    return channel_mix_by_region(gold.activity_from_feed(spark, base, by=("channel",)))
 
 
 def status_activity_mismatch_job(spark: SparkSession, base: str) -> DataFrame:

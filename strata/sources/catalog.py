@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.session import shared_root
+
 
 class TableStore:
     """The tables of one layer: a catalog database plus a root folder."""
@@ -48,3 +50,8 @@ class TableStore:
         else:
             self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
         return self.read(table)
+
+
+def shared_store(spark: SparkSession, layer: str) -> TableStore:
+    """The tables of ``layer`` that single jobs keep: database ``strata_<layer>`` under the shared folder."""
+    return TableStore(spark, f"strata_{layer}", f"{shared_root(spark)}/strata/{layer}").create()

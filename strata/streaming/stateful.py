@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.quality import Rule, keep_passing, passes
+from strata.operators.quality import Rule, check_fail_rules, keep_passing, passes
 from strata.sources.files import path_exists
 from strata.streaming.runner import batch_writer, latest_versions, run_stream
 
@@ -85,19 +85,23 @@ def first_arrival_dedup(stream: DataFrame, key: str, arrival: str, delay: str, s
 
 def checked_stream(stream: DataFrame, rules: list[Rule], sink: str, metrics: str,
                    checkpoint: str) -> tuple[DataFrame, DataFrame]:
-    """Apply drop and warn rules to a stream; return kept rows and per-rule counts.
+    """Apply quality rules to a stream; return kept rows and per-rule counts.
 
     Counts cover every input row, each rule judged on its own; they are
-    written per batch id next to the kept rows.
+    written per batch id next to the kept rows.  A row that violates a fail
+    rule stops the stream before anything of its micro-batch is written.
     """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.agg(*[F.count_if(~passes(r)).alias(r.name) for r in rules]) \
-            .write.mode("overwrite").parquet(f"{metrics}/batch={batch_id}")
-        keep_passing(batch, rules).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-        batch.unpersist()
+        try:
+            check_fail_rules(batch, rules)
+            batch.agg(*[F.count_if(~passes(r)).alias(r.name) for r in rules]) \
+                .write.mode("overwrite").parquet(f"{metrics}/batch={batch_id}")
+            keep_passing(batch, rules).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     run_stream(stream, checkpoint, foreach_batch=process)
     if not path_exists(spark, sink):

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import types as T
 
 from strata.sources import loads
@@ -29,6 +30,19 @@ def test_copy_into_loads_each_file_once(spark, scratch):
     assert sorted(r["id"] for r in loads.copied_rows(spark, f"{scratch}/t").collect()) == [1, 2, 3]
 
 
+def test_a_load_that_breaks_off_is_not_repeated(spark, scratch, monkeypatch):
+    land(spark, [(1, "a")], f"{scratch}/in")
+    loads.copy_into(spark, f"{scratch}/in", f"{scratch}/t", SCHEMA)
+    land(spark, [(2, "b")], f"{scratch}/in")
+    with monkeypatch.context() as broken:
+        broken.setattr(loads, "record_files", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.copy_into(spark, f"{scratch}/in", f"{scratch}/t", SCHEMA)
+    assert [r["id"] for r in loads.copied_rows(spark, f"{scratch}/t").collect()] == [1]
+    assert loads.copy_into(spark, f"{scratch}/in", f"{scratch}/t", SCHEMA) == (1, 1)
+    assert sorted(r["id"] for r in loads.copied_rows(spark, f"{scratch}/t").collect()) == [1, 2]
+
+
 def test_schema_widens_for_new_columns(spark, scratch):
     full = T.StructType(SCHEMA.fields + [T.StructField("extra", T.StringType())])
     land(spark, [(1, "a")], f"{scratch}/old")

@@ -1,8 +1,11 @@
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from strata.sources.files import CSV_WRITE_OPTIONS, stream_csv_folder
+from strata.operators.quality import FAIL, Rule
+from strata.sources.files import CSV_WRITE_OPTIONS, path_exists, stream_csv_folder
 from strata.streaming import flows, stateful
 from strata.streaming.ingest import ingest_files
 
@@ -92,3 +95,13 @@ def test_first_arrival_dedup_across_runs(spark, scratch):
                                        "40 days", *args)
     assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted(
         [(1, "first", at(1)), (2, "x", at(1)), (3, "new", at(5)), (None, "n", at(5))], key=repr)
+
+
+def test_fail_rule_stops_the_stream_before_it_writes(spark, scratch):
+    from pyspark.sql import types as T
+    schema, rules = T.StructType.fromDDL(SCHEMA), [Rule("has_id", "id IS NOT NULL", FAIL)]
+    paths = f"{scratch}/out", f"{scratch}/metrics", f"{scratch}/ckpt"
+    land(spark, [(1, "a", at(1)), (None, "b", at(1))], f"{scratch}/in")
+    with pytest.raises(StreamingQueryException, match="has_id"):
+        stateful.checked_stream(stream_csv_folder(spark, f"{scratch}/in", schema), rules, *paths)
+    assert not path_exists(spark, paths[0])
