@@ -52,6 +52,23 @@ LABELLED = (
     buds are closed.</p><table><tr><td>Young trees</td><td>every year</td></tr></table></div>
     <div class="share social">Share this page</div><div id="comments" class="comment">Worked well for mine</div>
     <div class="promo sponsored">Sponsored tools for you</div><footer>Imprint and privacy</footer></body>""",
+    """<body><div id="page" class="site"><header class="site-header" role="banner"><a>Harbour post</a> news from the coast
+    </header><nav class="site-navigation menu"><a>Home</a> <a>Ships</a> <a>Weather</a></nav><main class="site-main"><article
+    data-main><header><h1>New ferry starts in May</h1><p>By our reporter at the harbour</p></header><section><h2>The route
+    </h2><p>The ferry leaves the old pier twice a day, as <a>the timetable of the harbour office</a> shows, and needs one
+    hour.</p></section><section><h2>The ship</h2><p>It was built in <a>the yard across the bay</a> and carries ninety people
+    and their bicycles.</p><div class="notice alert" role="alert">Dogs travel free but need a lead on deck.</div></section>
+    </article><section class="comments"><h2>Comments</h2><p>Finally, I have waited years for this.</p><p>Too dear for a
+    family, <a>see my list</a>.</p></section></main><aside class="sidebar"><a>Most read</a> this week</aside><footer
+    class="site-footer">All rights reserved <a>Contact</a></footer></div></body>""",
+    """<body><form><div class="site"><div class="header"><a>Museum</a> opening hours and tickets</div><ul class="menu"><li>
+    <a>Visit</a></li><li><a>Collection</a></li></ul><section data-main><div class="header"><h2>How glass is blown</h2></div>
+    <p><a>Sand, soda and lime</a> melt in the furnace until the glass runs like honey.</p><section><p>The blower turns the
+    pipe all the time, so that <a>the soft bubble</a> keeps its shape.</p><label>Try it: how hot is the furnace?</label>
+    <button>Show the answer</button><ul><li><a>Tools of the workshop</a></li><li>
+    <a>Colours and the metals behind them</a></li></ul></section></section><section class="related"><a>More from the
+    museum</a></section><div class="comments">Lovely show, we will come again.</div><div class="footer"><a>Imprint</a> <a>
+    Privacy</a></div></div></form></body>""",
 )
 
 
@@ -74,7 +91,8 @@ def _events(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
         elif name not in EMPTY:
             if name == "p" and stack and stack[-1][0] == "p":
                 stack.pop()
-            words = " ".join("".join(x) for x in NAMES.findall(match[4])).lower()
+            # The names of the body tell of the whole page ("has-sidebar"), not of the text in it.
+            words = "" if name in ("html", "body") else " ".join("".join(x) for x in NAMES.findall(match[4])).lower()
             own = () if name in INLINE and name != "a" else (name, *re.findall(r"[a-z]+", words))
             if "data-main" in match[4]:
                 own += ("*main*",)

@@ -243,6 +243,22 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><p>See <a href="/r">the report</a> now</p>{}</article>', "See the report now"),
+    ("<article><section><p>The lake froze over last night.</p></section>{}</article>", "The lake froze over last night."),
+    ('<div class="site"><article><p>The lake froze over last night.</p></article>{}</div>', "The lake froze over last night."),
+    ("<article><header><h1>Ice</h1></header><p>The lake froze.</p>{}</article>", "Ice\nThe lake froze."),
+    ('<body class="has-sidebar"><article><p>The lake froze over last night.</p></article>{}', "The lake froze over last night."),
+    ("<article><p>Press</p><button>Start</button><label>Your speed</label><p>and skate.</p>{}</article>",
+     "Press\nStart\nYour speed\nand skate."),
+])
+def test_main_text_keeps_links_sections_and_wrapped_articles(page, text):
+    around = ('<nav><a href="/">Home page</a></nav><ul class="menu"><li><a href="/n">All the news</a></li></ul>'
+              '<section class="comments"><p>Nice lake, <a href="/me">I</a> like it a lot.</p></section>')
+    assert main_text.main_text(page.format(around)) == text
+    assert main_text.main_text(around + page.format("")) == text
+
+
 def test_empty_tables(spark, docs):
     empty = docs.where("false")
     for result in (substrings.remove_repeated_passages(empty), suffixes.remove_repeated_bytes(empty),
