@@ -5,6 +5,8 @@ each: nested levels whose radii halve, every node knowing how far its farthest
 member lies.  Two trees are walked together; a pair of nodes is dropped once
 the distance of their centres less both radii exceeds the linking distance, and
 the vectors of leaf pairs that remain are compared exactly, in double precision.
+Where finer balls rule out too few comparisons to pay for visiting them, a pair
+of balls is compared whole, in one matrix product.
 
 Equal vectors are one node with a count.  A task returns link counts and the
 links that join clusters, never all pairs.  Vectors that are null, zero or hold
@@ -13,6 +15,8 @@ null or non-finite components, and vectors without a label, link with nothing.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,34 +26,66 @@ from strata.llm.graphs import connected_components, stored
 
 BLOCK = 2000
 LEAF = 48
-LEAST_MEMBERS = 32  # a ball is split only into parts that hold this many on average
+HEADS = 64  # possible centres that are measured together
+VISIT = 2000  # comparisons in a matrix product that take as long as a visit to one pair of balls
+
+
+def distance(cosine: np.ndarray) -> np.ndarray:
+    """Distance of unit vectors with this cosine."""
+    return np.sqrt(np.maximum(0, 2 - 2 * cosine))
 
 
 class CoverNode:
-    """Members of a ball: a centre, the distance of the farthest member, and finer nodes.
-
-    A ball whose halves would hold few members each stays whole: its members are
-    compared in one matrix product, which is cheaper than visiting many tiny balls.
-    """
-
-    def __init__(self, points: np.ndarray, members: np.ndarray, center: int, spread: float):
-        self.members, self.center = members, points[center]
-        away = np.linalg.norm(points[members] - self.center, axis=1)
-        self.radius = float(away.max())
-        parts: list[tuple[int, np.ndarray]] = []
-        if len(members) > LEAF and self.radius > 0:
-            while spread >= self.radius:
-                spread /= 2
-            left = members
-            while len(left) and len(parts) <= len(members) // LEAST_MEMBERS:
-                near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= spread
-                parts.append((int(left[0]), left[near]))  # the first uncovered member is the next centre
-                left = left[~near]
-            if len(left):
-                parts = []
-        self.children = [CoverNode(points, part, first, spread / 2) for first, part in parts]
-        finer = self.children or [self]
-        self.centers, self.radii = np.array([x.center for x in finer]), np.array([x.radius for x in finer])
+    """Members of a ball of unit vectors, and the finer balls that cover them, built when first asked for."""
+
+    def __init__(self, points: np.ndarray, members: np.ndarray, center: int, radius: float, spread: float):
+        self.points, self.members, self.center, self.radius, self.spread = points, members, center, radius, spread
+        self.nodes: dict[int, CoverNode] = {}
+
+    @cached_property
+    def parts(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Centres, radii and members of the finer balls; a small ball is its own only part."""
+        if len(self.members) <= LEAF or self.radius == 0:
+            return np.array([self.center]), np.array([self.radius]), [self.members]
+        while self.spread >= self.radius:
+            self.spread /= 2
+        left, centers, radii, parts = self.members, [], [], []
+        while len(left):
+            heads = left[:HEADS]
+            cosine = self.points[heads] @ self.points[left].T
+            np.fill_diagonal(cosine, 1)
+            near = cosine >= 1 - self.spread ** 2 / 2
+            chosen: list[int] = []
+            covered = np.zeros(len(heads), bool)
+            for head in range(len(heads)):  # the first uncovered member is the next centre
+                if not covered[head]:
+                    chosen.append(head)
+                    covered |= near[head, :len(heads)]
+            near = near[chosen]
+            found = near.any(axis=0)
+            inside = np.flatnonzero(found)
+            owner = near[:, inside].argmax(axis=0)
+            order = np.argsort(owner, kind="stable")
+            inside, owner = inside[order], owner[order]
+            starts = np.searchsorted(owner, np.arange(len(chosen)))
+            centers.append(heads[chosen])
+            radii.append(np.maximum.reduceat(distance(cosine[np.array(chosen)[owner], inside]), starts))
+            parts += np.split(left[inside], starts[1:])
+            left = left[~found]
+        return np.concatenate(centers), np.concatenate(radii), parts
+
+    def child(self, part: int) -> CoverNode:
+        centers, radii, parts = self.parts
+        if len(parts) == 1:
+            return self
+        if part not in self.nodes:
+            self.nodes[part] = CoverNode(self.points, parts[part], centers[part], radii[part], self.spread / 2)
+        return self.nodes[part]
+
+
+def cover_tree(points: np.ndarray) -> CoverNode:
+    """Root over all of ``points``, which are unit vectors."""
+    return CoverNode(points, np.arange(len(points)), 0, float(distance(points @ points[0]).max()), 2.0)
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray | None, least: float):
@@ -60,19 +96,24 @@ def linked_pairs(left: np.ndarray, right: np.ndarray | None, least: float):
     a = unit(left)
     b = a if right is None else unit(right)
     reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
-    first = CoverNode(a, np.arange(len(a)), 0, 2.0)
-    second = first if right is None else CoverNode(b, np.arange(len(b)), 0, 2.0)
-    waiting = [(first, second)]
+    first = cover_tree(a)
+    waiting = [(first, first if right is None else cover_tree(b))]
     while waiting:
         x, y = waiting.pop()
-        if x.children or y.children:
-            apart = np.sqrt(np.maximum(0, 2 - 2 * (x.centers @ y.centers.T)))
-            near = apart - x.radii[:, None] - y.radii <= reach
+        whole = len(x.members) * len(y.members)
+        if whole > VISIT:
+            (x_centers, x_radii, x_parts), (y_centers, y_radii, y_parts) = x.parts, y.parts
+            far = np.add.outer(x_radii + reach, y_radii)  # balls whose centres are farther apart hold no link
+            near = a[x_centers] @ b[y_centers].T >= 1 - far * far / 2
+            x_sizes, y_sizes = np.array([len(part) for part in x_parts]), np.array([len(part) for part in y_parts])
             if x is y:
                 near = np.triu(near)
-            finer_x, finer_y = x.children or [x], y.children or [y]
-            waiting += [(finer_x[i], finer_y[j]) for i, j in np.argwhere(near)]
-            continue
+                single = np.flatnonzero(x_sizes == 1)
+                near[single, single] = False  # one vector has no pairs of its own
+            i, j = np.nonzero(near)
+            if (x_sizes[i] * y_sizes[j] + VISIT).sum() < whole:
+                waiting += [(x.child(m), y.child(n)) for m, n in zip(i.tolist(), j.tolist())]
+                continue
         i, j = np.nonzero(a[x.members] @ b[y.members].T >= least)
         i, j = x.members[i], y.members[j]
         if x is y:

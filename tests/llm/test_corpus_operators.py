@@ -234,6 +234,15 @@ def test_linked_pairs_equal_brute_force(size, noise):
     assert root.tolist() == smallest
 
 
+def test_linked_pairs_compare_small_clusters_apart():
+    random = np.random.default_rng(6)
+    cluster = random.permutation(np.repeat(np.arange(90), 10))
+    points = random.normal(size=(90, 64))[cluster] + 0.02 * random.normal(size=(900, 64))
+    compared = list(vector_pairs.linked_pairs(points, None, 0.93))
+    assert sum(len(i) for i, _ in compared) == 90 * 45
+    assert all(len({*cluster[i], *cluster[j]}) == 1 for i, j in compared)
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home page</a></nav>
       <div class="ad">Cheap shoes for all of you</div><article><h1>Frost &amp; ice</h1><p>The lake froze <b>over</b> last
