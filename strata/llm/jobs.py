@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, jaccard, main_text, packing, quality, substrings, suffixes, token_files,
-                        toxicity, vector_pairs)
+from strata.llm import (byte_bpe, divergence, filter_audit, jaccard, main_text, packing, personal_data, quality, substrings,
+                        suffixes, token_files, toxicity, vector_pairs)
 from strata.session import new_work_dir
 from strata.sources.tables import read_table
 
@@ -65,3 +65,27 @@ def main_text_job(spark: SparkSession, base: str) -> DataFrame:
 def repeated_bytes_job(spark: SparkSession, base: str) -> DataFrame:
     """Bytes that each document keeps once strings of 100 bytes that start earlier are cut."""
     return suffixes.remove_repeated_bytes(read_table(spark, base, "documents"))
+
+
+def source_divergence_job(spark: SparkSession, base: str) -> DataFrame:
+    """How far the word use of every source lies from each other source and from its language."""
+    return divergence.source_divergence(read_table(spark, base, "documents"))
+
+
+def filter_interaction_job(spark: SparkSession, base: str) -> DataFrame:
+    """Effect of five document filters per language, in every order in which they could run."""
+    return filter_audit.audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of every document: counts of the basic kinds, and where each find stands."""
+    def places(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter(basic, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = F.filter("spans", lambda s: s["basic"])
+    counts = [number(kind) for kind in ("email", "ip", "card", "phone")]
+    return personal_data.find_personal_data(read_table(spark, base, "documents")).select(
+        "doc_id", *counts, F.sha2(places(basic).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
