@@ -32,7 +32,6 @@ from strata.llm.hashing import slices, text_batches
 from strata.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, lookup_join
 
 NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-SCALE = 1_000_000_000
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SLICE_BYTES = 1 << 22
@@ -44,8 +43,11 @@ TREE_CELLS = 1 << 19
 
 
 def source_terms(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, documents): occurrences of every term, with A-Z lower-cased, in each source."""
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()),
+    """(lang, at, term, n, documents) from (lang, at, text): occurrences of every term, with A-Z lower-cased.
+
+    Tasks add up their own counts, so rows go straight to the task that needs all counts of a term.
+    """
+    schema = pa.schema([("lang", pa.string()), ("at", pa.int32()), ("term", pa.string()), ("n", pa.int64()),
                         ("documents", pa.int64())])
 
     def count(batch: pa.RecordBatch) -> pa.Table:
@@ -53,8 +55,7 @@ def source_terms(docs: DataFrame) -> DataFrame:
         words = pa.table({"row": pc.list_parent_indices(found), "term": pc.list_flatten(found)})
         words = words.filter(pc.not_equal(words["term"], ""))
         of_row = words.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
-        return pa.table([pc.fill_null(batch.column("lang"), "").take(of_row["row"]),
-                         pc.fill_null(batch.column("source"), "").take(of_row["row"]), of_row["term"],
+        return pa.table([batch.column("lang").take(of_row["row"]), batch.column("at").take(of_row["row"]), of_row["term"],
                          of_row["count_all"], pa.repeat(1, len(of_row))], schema=schema)
 
     def add_up(tables: list[pa.Table]) -> pa.Table:
@@ -74,19 +75,29 @@ def source_terms(docs: DataFrame) -> DataFrame:
         if held:
             yield from add_up(held).to_batches(BATCH_COUNTS)
 
-    counts = (text_batches(docs).select("lang", "source", "text")
-              .mapInArrow(run, "lang string, source string, term string, n long, documents long"))
-    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counts = (text_batches(docs).select("lang", "at", "text")
+              .mapInArrow(run, "lang string, at int, term string, n long, documents long"))
+    return (counts.repartition("lang", "term").groupBy("lang", "at", "term")
+            .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
+
+
+def quotient(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
 def share(n: Column, size: Column, terms: Column) -> Column:
-    """Smoothed probability in billionths of a term with ``n`` of ``size`` occurrences among ``terms`` terms."""
-    whole = ((n + 1).cast("decimal(20,0)") * SCALE).cast("decimal(38,0)")
-    return F.when(terms > 0, F.call_function("div", whole, (size + terms).cast("decimal(38,0)")) + 1)
+    """Smoothed probability in billionths of a term with ``n`` of ``size`` occurrences among ``terms`` terms.
+
+    Three digits are divided at a time, which keeps the product within 64 bits.
+    """
+    whole, rest, part = size + terms, n + 1, F.lit(0)
+    for _ in range(3):
+        part, rest = part * 1000 + quotient(rest * 1000, whole), rest * 1000 % whole
+    return F.when(terms > 0, part + 1)
 
 
 def deviation(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
+    return quotient((p - q) * (p - q), q)
 
 
 def shared_corrections(at: np.ndarray, p: np.ndarray, zero: np.ndarray, weight: np.ndarray) -> dict[tuple[int, int], int]:
@@ -168,13 +179,13 @@ class TermTable:
     """
 
     def __init__(self, docs: DataFrame, least_documents: int = LEAST_DOCUMENTS):
-        named = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
+        named = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), "text")
         places = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-        self.groups = stored(named.distinct().withColumn("at", places), "sources")
-        counts = source_terms(docs).withColumn("__group", F.struct("lang", "source"))
+        self.groups = stored(named.select("lang", "source").distinct().withColumn("at", places), "sources")
         known = self.groups.select(F.struct("lang", "source").alias("__known"), "at")
+        placed = lookup_join(named.withColumn("__group", F.struct("lang", "source")), known, "__group", "__known", "inner")
         self.terms = stored(
-            lookup_join(counts, known, "__group", "__known", "inner").groupBy("lang", "term")
+            source_terms(placed).groupBy("lang", "term")
             .agg(F.sum("documents").alias("documents"), F.sum("n").alias("total"),
                  F.array_sort(F.collect_list(F.struct("at", "n"))).alias("path"))
             .where(F.col("documents") >= least_documents).drop("documents"), "terms")
