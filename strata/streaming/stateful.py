@@ -42,45 +42,47 @@ def running_aggregate(stream: DataFrame, groups: list[str], aggs: list[Column],
     return latest_versions(stream.sparkSession, sink, groups)
 
 
-def first_arrival_dedup(stream: DataFrame, key: str, arrival: str, delay: str, sink: str,
-                        state: str, checkpoint: str) -> DataFrame:
-    """Keep the first arrival of each key; rows with a NULL key pass through.
+def first_arrivals(batch: DataFrame, batch_id: int, key: str, arrival: str, delay: str, sink: str,
+                   state: str) -> DataFrame:
+    """Store and return the rows of a micro-batch whose key no earlier batch had, each key's earliest arrival.
 
-    Each micro-batch keeps, per key, its earliest row, and drops keys already
-    seen in earlier batches.  The seen-key state is stored per batch id and
-    only its part within ``delay`` of the batch's arrivals is consulted, so
-    state stays bounded; a replayed batch ignores its own earlier output.
+    Rows with a NULL key pass through.  The seen-key state is stored per batch
+    id and only its part within ``delay`` of the batch's arrivals is consulted,
+    so state stays bounded; a replayed batch ignores its own earlier output.
     """
-    spark = stream.sparkSession
-    cols = stream.columns
-    delay_expr = F.expr(f"INTERVAL {delay}")
+    spark, cols = batch.sparkSession, batch.columns
+    first = (batch.filter(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.min_by(F.struct(*cols), F.col(arrival)).alias("__row")).select("__row.*"))
+    lo = batch.agg(F.min(arrival).alias("lo")).first()["lo"]
+    if path_exists(spark, state) and lo is not None:
+        # the seen-key state is partitioned by month of arrival, so only
+        # months reaching into the watermark delay are read
+        horizon = spark.range(1).select((F.lit(lo) - F.expr(f"INTERVAL {delay}")).alias("h")).first()["h"]
+        seen = (spark.read.parquet(state)
+                .filter((F.col("batch") < batch_id)
+                        & (F.col("seen_month") >= F.lit(horizon.strftime("%Y-%m")))
+                        & (F.col("seen_at") >= F.lit(horizon)))
+                .select(F.col(key).alias("__seen")))
+        first = first.join(seen, F.col(key) == F.col("__seen"), "left_anti")
+    path = f"{sink}/batch={batch_id}"
+    first.unionByName(batch.filter(F.col(key).isNull()).select(*cols)).write.mode("overwrite").parquet(path)
+    fresh = spark.read.schema(batch.schema).parquet(path)
+    (fresh.filter(F.col(key).isNotNull())
+     .select(key, F.col(arrival).alias("seen_at"), F.date_format(arrival, "yyyy-MM").alias("seen_month"))
+     .write.mode("overwrite").partitionBy("seen_month").parquet(f"{state}/batch={batch_id}"))
+    return fresh
 
+
+def first_arrival_dedup(stream: DataFrame, key: str, arrival: str, delay: str, sink: str,
+                        state: str, checkpoint: str) -> DataFrame:
+    """Keep the first arrival of each key; rows with a NULL key pass through."""
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        keyed = batch.filter(F.col(key).isNotNull())
-        first = (keyed.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(arrival)).alias("__row"))
-                 .select("__row.*"))
-        lo = batch.agg(F.min(arrival).alias("lo")).first()["lo"]
-        if path_exists(spark, state) and lo is not None:
-            # the seen-key state is partitioned by month of arrival, so only
-            # months reaching into the watermark delay are read
-            horizon = spark.range(1).select((F.lit(lo) - delay_expr).alias("h")).first()["h"]
-            seen = (spark.read.parquet(state)
-                    .filter((F.col("batch") < batch_id)
-                            & (F.col("seen_month") >= F.lit(horizon.strftime("%Y-%m")))
-                            & (F.col("seen_at") >= F.lit(horizon)))
-                    .select(F.col(key).alias("__seen")))
-            first = first.join(seen, F.col(key) == F.col("__seen"), "left_anti")
-        fresh = first.unionByName(batch.filter(F.col(key).isNull()).select(*cols))
-        fresh.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-        (spark.read.parquet(f"{sink}/batch={batch_id}").filter(F.col(key).isNotNull())
-         .select(key, F.col(arrival).alias("seen_at"),
-                 F.date_format(arrival, "yyyy-MM").alias("seen_month"))
-         .write.mode("overwrite").partitionBy("seen_month").parquet(f"{state}/batch={batch_id}"))
+        first_arrivals(batch, batch_id, key, arrival, delay, sink, state)
         batch.unpersist()
 
     run_stream(stream, checkpoint, foreach_batch=process)
-    return spark.read.parquet(sink).drop("batch")
+    return stream.sparkSession.read.parquet(sink).drop("batch")
 
 
 def checked_stream(stream: DataFrame, rules: list[Rule], sink: str, metrics: str,
