@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from strata.plans import changes, diagnostics, expectations, gold, governance, primitives, reports, silver
+from strata.plans import changes, diagnostics, expectations, gold, governance, primitives, reports, silver, statements
 
 CASES = [
     (silver.clean_customers_job, silver.CLEAN_CUSTOMERS_SQL),
@@ -56,6 +56,8 @@ CASES = [
     (governance.threshold_alert_job, governance.THRESHOLD_ALERT_SQL),
     (governance.query_log_failures_job, governance.QUERY_LOG_FAILURES_SQL),
     (governance.principal_usage_summary_job, governance.PRINCIPAL_USAGE_SUMMARY_SQL),
+    (statements.monthly_account_statements_job, statements.MONTHLY_ACCOUNT_STATEMENTS_SQL),
+    (statements.month_close_restatement_job, statements.MONTH_CLOSE_RESTATEMENT_SQL),
     (primitives.table_scan, primitives.TABLE_SCAN_SQL),
     (primitives.ingest_stamp, primitives.INGEST_STAMP_SQL),
     (primitives.table_create_append, primitives.TABLE_CREATE_APPEND_SQL),
