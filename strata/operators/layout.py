@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.catalog import TableStore
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -27,11 +29,13 @@ def files_for(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
     return max(1, math.ceil(total_bytes / target_bytes))
 
 
-def compact(df: DataFrame, target: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite ``df`` as about ``total size / target_bytes`` files of equal share."""
-    n = files_for(stored_bytes(df), target_bytes)
-    df.repartition(n).write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.parquet(target)
+def compact_table(store: TableStore, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite a catalog table as about ``total size / target_bytes`` files and point its name to them.
+
+    Whole small files are put together, so no row is shuffled.
+    """
+    df = store.read(table)
+    return store.write(table, df.coalesce(files_for(stored_bytes(df), target_bytes)))
 
 
 def cluster_by_range(df: DataFrame, columns: list[str], target: str, files: int) -> DataFrame:

@@ -10,17 +10,15 @@ available input is processed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.dates import timestamp_literal
 from strata.plans import gold, schemas, silver
 from strata.plans.expectations import ENTITIES, SILVER_RULES
 from strata.plans.pipelines import CLEANERS
 from strata.session import ensure_utc
+from strata.sources.catalog import TableStore
 from strata.streaming.ingest import ingest_files
 from strata.streaming.stateful import checked_stream
 
@@ -28,31 +26,12 @@ GOLD_DATASETS = ["customers_secure_table", "transactions_enriched", "txn_summary
                  "customer_lifetime_value", "dormant_account_alerts"]
 
 
-def refresh_gold(spark: SparkSession, clean: dict[str, DataFrame], root: str, as_of,
-                 processed_at) -> list[tuple[str, int]]:
-    """Recompute and store every gold dataset (a new version each refresh), unsorted."""
-    ensure_utc(spark)
-    version = uuid.uuid4().hex[:12]
-    stamp = timestamp_literal(processed_at)
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        path = f"{root}/{name}/v-{version}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    stored = {"customers_secure_table": store(
-        "customers_secure_table", gold.customers_secure_table(clean["customers"], processed_at))}
-    star = clean["transactions"], clean["accounts"], clean["customers"], clean["branches"]
-    stored["transactions_enriched"] = store(
-        "transactions_enriched", gold.transactions_enriched(*star).withColumn("processDate", stamp))
-    activity = gold.account_activity(*star)
-    stored["txn_summary_by_region"] = store(
-        "txn_summary_by_region", gold.txn_summary_by_region(activity).withColumn("processDate", stamp))
-    stored["customer_lifetime_value"] = store(
-        "customer_lifetime_value", gold.customer_lifetime_value(activity).withColumn("processDate", stamp))
-    stored["dormant_account_alerts"] = store("dormant_account_alerts", gold.dormant_account_alerts(
-        clean["accounts"], clean["customers"], clean["transactions"], as_of
-    ).withColumn("processDate", stamp))
+def refresh_gold(clean: dict[str, DataFrame], store: TableStore, as_of, processed_at) -> list[tuple[str, int]]:
+    """Recompute every gold dataset, unsorted, and replace all that its table held before."""
+    ensure_utc(store.spark)
+    secure = store.write("customers_secure_table", gold.customers_secure_table(clean["customers"], processed_at),
+                         keep_replaced=False)
+    stored = {"customers_secure_table": secure} | gold.store_marts(store, clean, as_of, processed_at, keep_replaced=False)
     return [(name, stored[name].count()) for name in GOLD_DATASETS]
 
 
@@ -66,9 +45,9 @@ def bronze_schema(entity: str) -> T.StructType:
     return T.StructType(schemas.FEEDS[entity].fields + [T.StructField("processDate", T.TimestampType())])
 
 
-def run_declarative_pipeline(spark: SparkSession, landing: dict[str, str], root: str, as_of,
+def run_declarative_pipeline(spark: SparkSession, landing: dict[str, str], root: str, database: str, as_of,
                              processed_at) -> list[tuple[str, int]]:
-    """Streams into bronze and silver, then a gold refresh; returns rows per dataset."""
+    """Streams into bronze and silver, then a refresh of the gold tables in ``database``; returns rows per dataset."""
     ensure_utc(spark)
     counts = []
     for e in ENTITIES:
@@ -84,5 +63,5 @@ def run_declarative_pipeline(spark: SparkSession, landing: dict[str, str], root:
                                  f"{root}/_metrics/{e}", f"{root}/_checkpoints/silver_{e}")
         clean[e] = kept
         counts.append((f"{e}_clean", kept.count()))
-    counts += refresh_gold(spark, clean, f"{root}/gold", as_of, processed_at)
+    counts += refresh_gold(clean, TableStore(spark, database, f"{root}/gold").create(), as_of, processed_at)
     return counts

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.masking import EMAIL_INFIX, PHONE_PREFIX, SSN_PREFIX
 from strata.operators import audits
+from strata.operators.joins import lookup_join
 from strata.operators.quality import keep_passing
 from strata.plans import gold, silver
 from strata.plans.expectations import ENTITIES, SILVER_RULES
@@ -75,18 +76,22 @@ def row_count_parity(raw: dict[str, DataFrame], as_of=silver.AS_OF) -> DataFrame
         "transactions": silver.clean_transactions(raw["transactions"]),
     }
     kept = {e: keep_passing(cleaned[e], SILVER_RULES[e]) for e in ENTITIES}
-    enriched = gold.transactions_enriched(kept["transactions"], kept["accounts"], kept["customers"],
-                                          kept["branches"])
-    gold_tables = {"customers": gold.customers_secure(kept["customers"]), "transactions": enriched}
+    # the star join gives a transaction one row per match of its account, so accounts are counted, not joined rows
+    per_account = kept["transactions"].groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
+    matches = (gold.account_dimension(kept["accounts"], kept["customers"], kept["branches"])
+               .groupBy("__account_key").agg(F.count(F.lit(1)).alias("matches")))
+    joined = (lookup_join(per_account, matches, "account_id", "__account_key")
+              .agg(F.coalesce(F.sum(F.col("rows") * F.coalesce("matches", F.lit(1))), F.lit(0)).alias("n")))
+    gold_counts = {"customers": gold.customers_secure(kept["customers"]).agg(F.count(F.lit(1)).alias("n")),
+                   "transactions": joined}
     frames = []
     for e in ENTITIES:
         frames.append(raw[e].agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(e).alias("entity"), F.lit("bronze").alias("layer"), "n"))
         frames.append(kept[e].agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(e).alias("entity"), F.lit("silver").alias("layer"), "n"))
-        if e in gold_tables:
-            frames.append(gold_tables[e].agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(e).alias("entity"), F.lit("gold").alias("layer"), "n"))
+        if e in gold_counts:
+            frames.append(gold_counts[e].select(F.lit(e).alias("entity"), F.lit("gold").alias("layer"), "n"))
     tagged = audits.union_all(frames)
     wide = tagged.groupBy("entity").pivot("layer", ["bronze", "silver", "gold"]).agg(F.first("n"))
     b, s, g = F.col("bronze"), F.col("silver"), F.col("gold")

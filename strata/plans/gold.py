@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import as_date_literal, days_between
-from strata.functions.masking import mask_account, mask_address, mask_email, mask_phone, mask_ssn
+from strata.functions.masking import (mask_account, mask_address, mask_email, mask_phone, mask_ssn,
+                                      register_mask_functions)
 from strata.functions.money import money_avg_of_sums, money_sum, money_sum_where
 from strata.operators.joins import lookup_join
 from strata.plans import silver
 from strata.plans.silver import AS_OF
 from strata.session import ensure_utc
-from strata.sources.catalog import shared_store
+from strata.sources.catalog import TableStore, shared_store
 from strata.sources.tables import read_table
 
+SECURE_VIEW = "customers_secure_v"
 ENRICHED_COLUMNS = [
     "transaction_id", "transaction_date", "txn_year_month", "transaction_type", "amount",
     "is_credit", "merchant", "channel", "description", "account_id", "account_number_masked",
@@ -65,6 +67,13 @@ def account_dimension(accounts: DataFrame, customers: DataFrame, branches: DataF
     return dim.drop("__account_customer", "__account_branch")
 
 
+def account_regions(accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """(__account, branch_region) per account; no region where the branch is missing or unknown."""
+    return lookup_join(accounts.select(F.col("account_id").alias("__account"), F.col("branch_id").alias("__branch")),
+                       branches.select("branch_id", F.col("region").alias("branch_region")), "__branch", "branch_id"
+                       ).select("__account", "branch_region")
+
+
 def transactions_enriched(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
                           branches: DataFrame) -> DataFrame:
     """Star join: one row per cleaned transaction with account, customer and branch attributes."""
@@ -215,6 +224,36 @@ def customers_secure_table(customers: DataFrame, processed_at) -> DataFrame:
         F.col("masked_email").alias("email"), "birth_year")
 
 
+def store_marts(store: TableStore, clean: dict[str, DataFrame], as_of, processed_at,
+                keep_replaced: bool = True) -> dict[str, DataFrame]:
+    """Recompute the fact and the three marts from the cleaned tables and store them under their names.
+
+    Each account's activity is summed up once and stored, since all three marts start from it.
+    """
+    from strata.functions.dates import timestamp_literal
+    stamp = timestamp_literal(processed_at)
+    star = clean["transactions"], clean["accounts"], clean["customers"], clean["branches"]
+    activity = store.write("account_activity", account_activity(*star), keep_replaced)
+    last_dates = activity.select("account_id", F.col("last_date").alias("transaction_date"))
+    marts = {"transactions_enriched": transactions_enriched(*star),
+             "txn_summary_by_region": txn_summary_by_region(activity),
+             "customer_lifetime_value": customer_lifetime_value(activity),
+             "dormant_account_alerts": dormant_account_alerts(clean["accounts"], clean["customers"], last_dates, as_of)}
+    return {name: store.write(name, mart.withColumn("processDate", stamp), keep_replaced) for name, mart in marts.items()}
+
+
+def publish_secure_view(silver_store: TableStore, store: TableStore) -> DataFrame:
+    """Register the masking functions and store the analyst view, which reads the current silver customers."""
+    db = store.database
+    register_mask_functions(store.spark, schema=db)
+    store.spark.sql(
+        f"CREATE OR REPLACE VIEW {store.name(SECURE_VIEW)} AS SELECT customer_id, full_name, {db}.mask_email(email) AS email, "
+        f"{db}.mask_phone(phone) AS phone, {db}.mask_ssn(ssn) AS ssn, CAST(year(date_of_birth) AS INT) AS birth_year, "
+        f"{db}.mask_address(address) AS address, city, state, zip_code, email_domain, age, signup_date "
+        f"FROM {silver_store.name('customers')}")
+    return store.read(SECURE_VIEW)
+
+
 # ---- jobs over a feed folder -------------------------------------------------
 
 def transactions_enriched_job(spark: SparkSession, base: str) -> DataFrame:
@@ -250,8 +289,11 @@ def activity_flag_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customers_secure_view_job(spark: SparkSession, base: str) -> DataFrame:
+    """The masked view in the catalog, over the cleaned customers stored in silver."""
     ensure_utc(spark)
-    return customers_secure(silver.clean_customers(read_table(spark, base, "customers")))
+    silver_store = shared_store(spark, "silver")
+    silver_store.write("customers", silver.clean_customers(read_table(spark, base, "customers")))
+    return publish_secure_view(silver_store, shared_store(spark, "gold"))
 
 
 def customers_secure_table_job(spark: SparkSession, base: str,

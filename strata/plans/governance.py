@@ -17,6 +17,7 @@ from strata.functions.masking import mask_email, mask_ssn
 from strata.functions.money import half_up_quotient_sql
 from strata.functions.text import clean_upper
 from strata.operators.ranking import top_k
+from strata.operators.joins import lookup_join
 from strata.plans import gold, silver
 from strata.session import ensure_utc
 from strata.sources.tables import read_table
@@ -33,15 +34,15 @@ SERVICE_PRINCIPAL = "etl-service@bank.example"
 FAILURE_ALERT_RATE = 0.15
 
 
-def visible_rows(fact: DataFrame, grants: DataFrame, region_col: str = "branch_region") -> DataFrame:
-    """Fact rows each principal may see, counted per (principal, region).
+def visible_rows(counts: DataFrame, grants: DataFrame, region_col: str = "branch_region") -> DataFrame:
+    """Fact rows each principal may see, per (principal, region), from partial ``row_count`` values per region.
 
     A grant with a NULL region sees every row; otherwise the grant's region
     must equal the row's region ignoring case and surrounding spaces.  The
     fact is aggregated per region first, so the join with the (small) grant
     table works on one row per region instead of every fact row.
     """
-    per_region = fact.groupBy(region_col).agg(F.count(F.lit(1)).alias("__rows"))
+    per_region = counts.groupBy(region_col).agg(F.sum("row_count").alias("__rows"))
     g = grants.select("principal", clean_upper("region").alias("__grant_region")).distinct()
     everything = g.filter(F.col("__grant_region").isNull()).select("principal").distinct()
     scoped = g.filter(F.col("__grant_region").isNotNull())
@@ -58,19 +59,16 @@ def visible_rows(fact: DataFrame, grants: DataFrame, region_col: str = "branch_r
 
 def role_view(customers: DataFrame, roles=ROLES) -> DataFrame:
     """SSN and email as each role is shown them; stored data is unchanged."""
-    views = []
+    shown = []
     for role in roles:
         ssn_rule, email_rule = ROLE_POLICY[role]
         ssn = {"clear": F.col("ssn"), "masked": mask_ssn("ssn"),
                "hidden": F.lit(None).cast("string")}[ssn_rule]
         email = {"clear": F.col("email"), "masked": mask_email("email"),
                  "hidden": F.lit(None).cast("string")}[email_rule]
-        views.append(customers.select(F.lit(role).alias("role"), "customer_id",
-                                      ssn.alias("ssn_shown"), email.alias("email_shown")))
-    out = views[0]
-    for v in views[1:]:
-        out = out.unionByName(v)
-    return out
+        shown.append(F.struct(F.lit(role).alias("role"), ssn.alias("ssn_shown"), email.alias("email_shown")))
+    return (customers.select("customer_id", F.explode(F.array(*shown)).alias("v"))
+            .select("v.role", "customer_id", "v.ssn_shown", "v.email_shown"))
 
 
 def phone_digits_function(spark: SparkSession, name: str = "phone_digits") -> str:
@@ -118,7 +116,10 @@ def principal_usage(log: DataFrame) -> DataFrame:
 # ---- jobs over a feed folder -------------------------------------------------
 
 def row_filter_job(spark: SparkSession, base: str) -> DataFrame:
-    return visible_rows(gold.enriched_from_feed(spark, base), read_table(spark, base, "access_grants"))
+    t = silver.silver_tables(spark, base)
+    per_account = t["transactions"].groupBy("account_id").agg(F.count(F.lit(1)).alias("row_count"))
+    counts = lookup_join(per_account, gold.account_regions(t["accounts"], t["branches"]), "account_id", "__account")
+    return visible_rows(counts, read_table(spark, base, "access_grants"))
 
 
 def column_mask_job(spark: SparkSession, base: str) -> DataFrame:

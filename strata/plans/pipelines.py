@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import timestamp_literal
-from strata.functions.masking import register_mask_functions
 from strata.operators import audits
 from strata.operators.changes import upsert
 from strata.plans import diagnostics, gold, schemas, silver
 from strata.plans.expectations import ENTITIES
+from strata.plans.gold import SECURE_VIEW
 from strata.session import ensure_utc
 from strata.sources.catalog import TableStore
 from strata.sources.files import folder_status, path_exists
@@ -30,7 +30,6 @@ from strata.sources import loads
 from strata.sources.tables import replace_table
 from strata.sources.files import read_csv_folder, read_csv_paths
 
-SECURE_VIEW = "customers_secure_v"
 GOLD_TABLES = ["transactions_enriched", "txn_summary_by_region", "customer_lifetime_value",
                "dormant_account_alerts"]
 
@@ -161,13 +160,6 @@ def _silver_result(entity: str, stored: DataFrame) -> tuple:
     return (entity, m["n"], m["bad"], m["blank"], "OK", None)
 
 
-def secure_view_sql(gold_db: str, silver_table: str) -> str:
-    return (f"SELECT customer_id, full_name, {gold_db}.mask_email(email) AS email, "
-            f"{gold_db}.mask_phone(phone) AS phone, {gold_db}.mask_ssn(ssn) AS ssn, "
-            f"CAST(year(date_of_birth) AS INT) AS birth_year, {gold_db}.mask_address(address) AS address, "
-            f"city, state, zip_code, email_domain, age, signup_date FROM {silver_table}")
-
-
 def publish_gold(spark: SparkSession, silver_store: TableStore, store: TableStore, as_of,
                  processed_at) -> list[tuple]:
     """Masking functions, the secure view, the fact and the three marts.
@@ -175,20 +167,10 @@ def publish_gold(spark: SparkSession, silver_store: TableStore, store: TableStor
     Returns ``(object_name, object_kind, row_count)`` per published object.
     """
     ensure_utc(spark)
-    register_mask_functions(spark, schema=store.database)
-    spark.sql(f"CREATE OR REPLACE VIEW {store.name(SECURE_VIEW)} AS "
-              + secure_view_sql(store.database, silver_store.name("customers")))
-    t = {e: silver_store.read(e) for e in ENTITIES}
-    stamp = timestamp_literal(processed_at)
-    star = t["transactions"], t["accounts"], t["customers"], t["branches"]
-    store.write("transactions_enriched", gold.transactions_enriched(*star).withColumn("processDate", stamp))
-    activity = gold.account_activity(*star)
-    store.write("txn_summary_by_region", gold.txn_summary_by_region(activity).withColumn("processDate", stamp))
-    store.write("customer_lifetime_value",
-                gold.customer_lifetime_value(activity).withColumn("processDate", stamp))
-    alerts = store.write("dormant_account_alerts", gold.dormant_account_alerts(
-        t["accounts"], t["customers"], t["transactions"], as_of).withColumn("processDate", stamp))
-    store.write("activity_flag_counts", gold.activity_flag_counts(alerts).withColumn("processDate", stamp))
+    gold.publish_secure_view(silver_store, store)
+    marts = gold.store_marts(store, {e: silver_store.read(e) for e in ENTITIES}, as_of, processed_at)
+    store.write("activity_flag_counts", gold.activity_flag_counts(marts["dormant_account_alerts"])
+                .withColumn("processDate", timestamp_literal(processed_at)))
     out = [("customers_secure_view", "view", store.read(SECURE_VIEW).count())]
     out += [(name, "table", store.read(name).count()) for name in GOLD_TABLES]
     return out

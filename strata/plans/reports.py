@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import parse_event_time
 from strata.functions.money import MONEY, cents, half_up_quotient_sql, money_avg, money_sum, money_sum_where
 from strata.functions.text import clean_upper
+from strata.operators.joins import lookup_join
 from strata.operators.ranking import global_position, top_k
 from strata.plans import gold, silver
 from strata.session import ensure_utc
@@ -47,13 +48,14 @@ def top_customers(clv: DataFrame, k: int = 10) -> DataFrame:
                        "total_inflow", "total_transactions")
 
 
-def merchant_rank(enriched: DataFrame) -> DataFrame:
-    """Merchants ranked by debit spend within each region and month."""
-    spend = (enriched.filter(~F.col("is_credit") & F.col("amount").isNotNull()
-                             & F.col("branch_region").isNotNull()
-                             & F.col("txn_year_month").isNotNull())
+def merchant_rank(transactions: DataFrame, regions: DataFrame) -> DataFrame:
+    """Merchants ranked by debit spend within each region and month; ``regions`` as ``account_regions`` gives them."""
+    per_account = (transactions.filter(~F.col("is_credit") & F.col("amount").isNotNull() & F.col("account_id").isNotNull()
+                                       & F.col("txn_year_month").isNotNull())
+                   .groupBy("account_id", "txn_year_month", "merchant").agg(F.sum(cents("amount")).alias("total")))
+    spend = (lookup_join(per_account, regions.filter(F.col("branch_region").isNotNull()), "account_id", "__account", "inner")
              .groupBy("branch_region", "txn_year_month", "merchant")
-             .agg(F.abs(F.sum(cents("amount"))).cast(MONEY).alias("spend")))
+             .agg(F.abs(F.sum("total")).cast(MONEY).alias("spend")))
     group = Window.partitionBy("branch_region", "txn_year_month")
     return spend.select(
         "branch_region", "txn_year_month", "merchant", "spend",
@@ -291,7 +293,8 @@ def top_customers_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_rank_job(spark: SparkSession, base: str) -> DataFrame:
-    return merchant_rank(gold.enriched_from_feed(spark, base))
+    t = silver.silver_tables(spark, base)
+    return merchant_rank(t["transactions"], gold.account_regions(t["accounts"], t["branches"]))
 
 
 def category_summary_job(spark: SparkSession, base: str) -> DataFrame:

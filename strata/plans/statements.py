@@ -13,6 +13,7 @@ from strata.functions.dates import parse_event_time, year_month
 from strata.functions.money import MONEY, cents, money_sum, money_sum_where
 from strata.operators.joins import lookup_join
 from strata.plans import silver
+from strata.plans.gold import account_regions
 from strata.plans.reports import transaction_dedup_latest
 from strata.session import ensure_utc
 from strata.sources.tables import read_table
@@ -77,9 +78,7 @@ def month_close_restatement(accounts: DataFrame, branches: DataFrame, transactio
     per_account = known.groupBy("account_id", year_month("event_time").alias("month")).agg(
         F.count_if("reported").alias("reported_count"), money_sum_where(F.col("reported"), "amount").alias("reported_net"),
         F.count_if("final").alias("final_count"), money_sum_where(F.col("final"), "amount").alias("final_net"))
-    regions = lookup_join(accounts.select(F.col("account_id").alias("__account"), F.col("branch_id").alias("__branch")),
-                          branches.select("branch_id", F.col("region").alias("branch_region")), "__branch", "branch_id")
-    return (lookup_join(per_account, regions.select("__account", "branch_region"), "account_id", "__account")
+    return (lookup_join(per_account, account_regions(accounts, branches), "account_id", "__account")
             .groupBy("month", "branch_region")
             .agg(F.sum("reported_count").alias("reported_count"), money_sum("reported_net").alias("reported_net"),
                  F.sum("final_count").alias("final_count"), money_sum("final_net").alias("final_net"))

@@ -1,7 +1,10 @@
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import audits, joins, layout, quality, ranking
+from strata.sources.catalog import TableStore
 
 
 def test_rules_treat_null_as_violation(spark):
@@ -54,7 +57,10 @@ def test_layout_rewrites_keep_rows(spark, scratch):
     ranges = sorted((r["min_a"], r["max_a"]) for r in layout.file_ranges(clustered, ["a"]).collect())
     assert all(ranges[i][1] <= ranges[i + 1][0] for i in range(len(ranges) - 1))
     assert layout.multiset_equal(df, layout.zorder(df, ["a", "b"], f"{scratch}/z", 4))
-    assert layout.multiset_equal(df, layout.compact(clustered, f"{scratch}/k"))
+    store = TableStore(spark, f"strata_layout_{uuid.uuid4().hex[:8]}", scratch).create()
+    store.write("k", clustered)
+    assert layout.files_for(10, 4) == 3 and layout.compact_table(store, "k").select("_metadata.file_path").distinct().count() == 1
+    assert layout.multiset_equal(df, store.read("k"))
 
 
 def test_clustering_splits_a_hot_key(spark, scratch):
