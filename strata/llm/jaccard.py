@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from strata.llm.graphs import connected_components, stored
 from strata.llm.hashing import U64, Rolling, Texts, Words, mix, signed, slices, text_batches
 
-BLOCK = 2000
+#: Elements of the sets that one side of a comparison holds in memory.
+BLOCK_ELEMENTS = 2_000_000
 BAND_GROWTH = 1.5
 SPLITS = 6
 
@@ -61,10 +62,11 @@ class ShingleSets:
 
 def grouped_sets(group: pa.Table, n: int) -> ShingleSets:
     """The sets of a whole table, built from small slices to bound the memory."""
-    parts = [ShingleSets(part.column("text"), n) for part in slices(iter(group.select(["text"]).to_batches()))]
+    parts = []
+    for part in slices(iter(group.select(["text"]).to_batches())):
+        parts.append(ShingleSets(part.column("text"), n))
+        parts[-1].text = None
     sets = parts[0]
-    before = np.cumsum([0] + [len(part.sizes) for part in parts])
-    sets.text = np.concatenate([part.text + at for part, at in zip(parts, before)])
     sets.hashes, sets.sizes, sets.nodes = (np.concatenate([getattr(part, name) for part in parts])
                                            for name in ("hashes", "sizes", "nodes"))
     sets.offsets = np.concatenate([[0], np.cumsum(sets.sizes)])
@@ -84,12 +86,12 @@ def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
     if not len(filled):
         return np.zeros(0, U64), filled
     own = np.floor(np.log(sets.sizes[filled]) / math.log(BAND_GROWTH) + 1e-9).astype(np.int64)
-    # A pair meets in the band of its smaller set, so a set also shows up where its smallest partner would be.
+    # A pair meets in the band of its smaller set, so a set shows up in every band down to that of its smallest partner.
     lower = np.floor(np.log(np.maximum(1, np.ceil(sets.sizes[filled] * percent / 100 - 1e-9)))
                      / math.log(BAND_GROWTH) + 1e-9).astype(np.int64)
-    crossing = lower < own
-    text = np.concatenate([filled, filled[crossing]])
-    band = np.concatenate([own, lower[crossing]])
+    down = [own - step >= lower for step in range(int((own - lower).max()) + 1)]
+    text = np.concatenate([filled[reaches] for reaches in down])
+    band = np.concatenate([own[reaches] - step for step, reaches in enumerate(down)])
     found, owner = [], []
     for split in range(SPLITS):
         k, parts = band_limits(band, percent)
@@ -133,10 +135,24 @@ def _cluster(sets: ShingleSets, percent: int, side: np.ndarray | None = None) ->
     marked and unmarked sets are looked for.
     """
     sizes, offsets = sets.sizes, sets.offsets
-    _, element, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
-    rare = np.lexsort((element, holders[element], sets.text))  # each set's elements, rarest first
+    # elements are numbered by how many sets hold them, in 32 bits: these arrays are the memory of a task
+    order = np.argsort(sets.hashes)
+    new = np.append(True, np.diff(sets.hashes[order]) != 0)
+    number, sets.hashes = np.cumsum(new, dtype=np.int32) - 1, sets.hashes[:0]
+    holders = np.bincount(number).astype(np.int32)
+    by_holders = np.empty(len(holders), np.int32)
+    by_holders[np.argsort(holders, kind="stable")] = np.arange(len(holders), dtype=np.int32)
+    element = np.empty(len(order), np.int32)
+    element[order] = by_holders[number]
+    del order, new, number
+    # each set's elements, rarest first
+    keys = np.repeat(np.arange(len(sizes), dtype=np.int64) << 32, sizes)
+    keys |= element
+    keys.sort()
+    element = keys.astype(np.int32)  # the lower half
+    del keys
     prefix = sizes - -(-percent * sizes // 100) + 1
-    indexed, owner = element[rare[_ranges(offsets[:-1], prefix)]], np.repeat(np.arange(len(sizes)), prefix)
+    indexed, owner = element[_ranges(offsets[:-1], prefix)], np.repeat(np.arange(len(sizes), dtype=np.int32), prefix)
     order = np.argsort(indexed, kind="stable")
     posted, begin = owner[order], np.searchsorted(indexed[order], np.arange(len(holders) + 1))
     first = np.cumsum(prefix) - prefix
@@ -232,15 +248,15 @@ def verified_links(docs: DataFrame, members: DataFrame, n: int, percent: int) ->
 
     ``members`` has one (doc_id, node, n_shingles, component) per node.  Linked
     sets lie in one band of sizes or in neighbouring ones, so a group is split
-    by size first; what is still over one block is cut into blocks, and every
-    pair of blocks is one task.
+    by size first; what still has too many elements for one block is cut into
+    blocks, and every pair of blocks is one task.
     """
     step = math.log(100 / percent)
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / step + 1e-9)
     placed = members.withColumn("band", F.explode(F.array(band, band - 1)))
-    sizes = placed.groupBy("component", "band").agg(F.count("*").alias("nodes"))
+    sizes = placed.groupBy("component", "band").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("elements"))
     placed = (placed.join(sizes.where("nodes > 1"), ["component", "band"])
-              .withColumn("blocks", F.ceil(F.col("nodes") / BLOCK).cast("int"))
+              .withColumn("blocks", F.ceil(F.col("elements") / BLOCK_ELEMENTS).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     tasks = (text_batches(docs).select("doc_id", "text").join(placed, "doc_id")
@@ -251,6 +267,7 @@ def verified_links(docs: DataFrame, members: DataFrame, n: int, percent: int) ->
         group = group.combine_chunks()
         sets = grouped_sets(group, n)
         side = None if key[2] == key[3] else group.column("block").to_numpy() == key[2].as_py()
+        del group
         node = signed(sets.nodes)
         links = np.asarray(_cluster(sets, percent, side), np.int64).reshape(-1, 2)
         return pa.table({"a": pa.array(node[links[:, 0]]), "b": pa.array(node[links[:, 1]])})

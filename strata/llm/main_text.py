@@ -31,6 +31,8 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
+#: Words that make a class name tell of a state of the page.
+STATES = frozenset("has no not with without is open opened closed enabled disabled".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: Invented pages; elements marked with data-main hold the main text.
@@ -69,51 +71,108 @@ LABELLED = (
     <a>Colours and the metals behind them</a></li></ul></section></section><section class="related"><a>More from the
     museum</a></section><div class="comments">Lovely show, we will come again.</div><div class="footer"><a>Imprint</a> <a>
     Privacy</a></div></div></form></body>""",
+    """<body><div class="modal popup overlay" role="dialog">Join our letter and win a day at the sea</div><div class="post"
+    data-main><h1>Mending nets</h1><p>Cut the torn meshes clean and tie the new twine to the knots beside them.</p></div>
+    <div class="popup">Before you go, have a look at our offers</div></body>""",
 )
 
 
-def _events(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
-    """("tag", features around, name) and ("text", features around, text) in page order."""
-    stack: list[tuple[str, tuple[str, ...]]] = []
-    around: tuple[str, ...] = ()
+class Element:
+    """One element of a page: its own features, and the words in it."""
+
+    __slots__ = ("name", "names", "parent", "depth", "words", "wraps", "weight")
+
+    def __init__(self, name: str, names: tuple[str, ...], parent: "Element | None"):
+        self.name, self.names, self.parent = name, names, parent
+        self.depth = parent.depth + 1 if parent else 0
+        self.words, self.wraps, self.weight = 0, False, 0.0
+
+    def own(self) -> tuple[str, ...]:
+        """Its element name (but for inline ones) and, unless it wraps the page's text, its class words."""
+        named = () if self.name in INLINE and self.name != "a" else (self.name,)
+        return named if self.wraps or not named else named + self.names
+
+
+def _class_words(attributes: str) -> tuple[str, ...]:
+    """Words of classes, ids and roles; names of a state, as "has-sidebar", say nothing about the text inside."""
+    tokens = (re.findall(r"[a-z]+", token) for token in " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split())
+    return tuple(word for words in tokens if not STATES.intersection(words) for word in words)
+
+
+def _parse(page: str) -> tuple[list[Element], list[tuple[str, Element, str]]]:
+    """All elements, parents first, and the page's ("tag", element around, name) and ("text", element, text) in order."""
+    root = Element("", (), None)
+    elements, events, stack, known = [root], [], [root], Counter()
     at = 0
+
+    def text(end: int) -> None:
+        if end > at:
+            events.append(("text", stack[-1], page[at:end]))
+            stack[-1].words += len(page[at:end].split())
+
     for match in TOKEN.finditer(page):
-        if match.start() > at:
-            yield "text", around, page[at:match.start()]
+        text(match.start())
         at = match.end()
         name = (match[3] or "").lower()
         if not name:
             continue
         if match[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while known[name]:
+                closed = stack.pop().name
+                known[closed] -= 1
+                if closed == name:
+                    break
         elif name not in EMPTY:
-            if name == "p" and stack and stack[-1][0] == "p":
-                stack.pop()
-            # The names of the body tell of the whole page ("has-sidebar"), not of the text in it.
-            words = "" if name in ("html", "body") else " ".join("".join(x) for x in NAMES.findall(match[4])).lower()
-            own = () if name in INLINE and name != "a" else (name, *re.findall(r"[a-z]+", words))
-            if "data-main" in match[4]:
-                own += ("*main*",)
-            stack.append((name, (*(stack[-1][1] if stack else ()), *own)))
-        around = stack[-1][1] if stack else ()
-        yield "tag", around, name
-    if at < len(page):
-        yield "text", around, page[at:]
+            if name == "p" and stack[-1].name == "p":
+                known[stack.pop().name] -= 1
+            # The names of the body tell of the whole page, not of the text in it.
+            names = () if name in ("html", "body") else _class_words(match[4])
+            stack.append(Element(name, names + ("*main*",) * ("data-main" in match[4]), stack[-1]))
+            elements.append(stack[-1])
+            known[name] += 1
+        events.append(("tag", stack[-1], name))
+    text(len(page))
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+    for element in elements:
+        if element.name in ("article", "main") and 2 * element.words >= root.words:
+            around = element.parent
+            while around and not around.wraps:
+                around.wraps = True
+                around = around.parent
+    return elements, events
+
+
+def _weigh(elements: list[Element], weights: dict[str, float]) -> None:
+    """Give each element the score of a word in it: one feature that speaks strongly against a text, or else their sum."""
+    path, active = [], Counter()
+    for element in elements:
+        while path and path[-1][0].depth >= element.depth:
+            active.subtract(path.pop()[1])
+        own = [f for f in element.own() if f in weights]
+        total, low = path[-1][2:] if path else (0.0, 0.0)
+        total += sum(weights[f] for f in set(own) if not active[f])
+        low = min([low, *(weights[f] for f in own)])
+        active.update(own)
+        path.append((element, own, total, low))
+        element.weight = weights["*word*"] + (low if low < -2 else total)
 
 
 def fit_weights(pages: tuple[str, ...] = LABELLED) -> dict[str, float]:
     """Log-odds of main text for every element name and class word, from marked pages."""
     inside, outside, tags = Counter(), Counter(), [1, 1]
     for page in pages:
-        for kind, around, content in _events(page):
+        for kind, element, content in _parse(page)[1]:
+            around = set()
+            while element:
+                around.update((element.name, *element.names) if element.name not in INLINE or element.name == "a" else ())
+                element = element.parent
             main = "*main*" in around
             if kind == "tag":
                 tags[main] += 1
                 continue
             words = len(content.split())
-            for feature in set(around) - {"*main*"}:
+            for feature in around - {"*main*", ""}:
                 (inside if main else outside)[feature] += words
     weights = {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in {*inside, *outside}}
     balance = math.log(sum(inside.values()) / sum(outside.values()))
@@ -129,18 +188,10 @@ def _trained() -> dict[str, float]:
 def main_text(page: str | None, weights: dict[str, float] | None = None) -> str:
     """The page's main text: blocks in page order, one per line."""
     weights = weights or _trained()
-    known: dict[tuple[str, ...], float] = {}
-    events, scores = [], []
-    for kind, around, content in _events(page or ""):
-        if around not in known:
-            found = [weights[f] for f in set(around) if f in weights]
-            known[around] = weights["*word*"] + (min(found) if found and min(found) < -2 else sum(found))
-        if kind == "text":
-            score = known[around] * len(content.split())
-        else:
-            score = weights["*tag*"]
-        events.append((kind, content, score))
-        scores.append(score)
+    elements, events = _parse(page or "")
+    _weigh(elements, weights)
+    scores = [element.weight * len(content.split()) if kind == "text" else weights["*tag*"]
+              for kind, element, content in events]
     best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
     for i, score in enumerate(scores):
         if total <= 0:
@@ -149,7 +200,7 @@ def main_text(page: str | None, weights: dict[str, float] | None = None) -> str:
         if total > best:
             best, begin, end = total, start, i + 1
     blocks, block = [], []
-    for kind, content, score in events[begin:end]:
+    for (kind, _, content), score in zip(events[begin:end], scores[begin:end]):
         if kind == "text" and score >= 0:
             block.append(html.unescape(content))
         elif kind == "tag" and content == "br":

@@ -91,9 +91,9 @@ def test_repeated_bytes(docs, rows):
     assert found(suffixes.remove_repeated_bytes(docs)) == expected
 
 
-@pytest.mark.parametrize("n, percent, block", [(3, 90, 2000), (5, 80, 2000), (2, 60, 8)])
+@pytest.mark.parametrize("n, percent, block", [(3, 90, 10 ** 6), (5, 80, 10 ** 6), (2, 60, 300), (2, 45, 300)])
 def test_near_duplicate_groups(docs, rows, monkeypatch, n, percent, block):
-    monkeypatch.setattr(jaccard, "BLOCK", block)
+    monkeypatch.setattr(jaccard, "BLOCK_ELEMENTS", block)
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = []
     for _, text in rows:
@@ -268,6 +268,41 @@ def test_main_text_keeps_links_sections_and_wrapped_articles(page, text):
     assert main_text.main_text(around + page.format("")) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><article><p>The lake froze over last night.</p></article></div>',
+     "The lake froze over last night."),
+    ('<div class="post comments-open"><h1>Ice</h1><p>The lake froze over last night.</p></div>',
+     "Ice\nThe lake froze over last night."),
+    ('<div class="sidebar"><main><p>The lake froze over last night and skaters came early.</p></main></div>',
+     "The lake froze over last night and skaters came early."),
+    ('<div class="modal popup">Join our letter and win a prize</div><article><p>The lake froze over.</p></article>'
+     '<div class="popup">One more thing before you go</div>', "The lake froze over."),
+])
+def test_no_single_name_decides_over_a_page(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_unclosed_tags_take_linear_time():
+    for tag in ("<div>", "<p><b>", "<i></b>", '<div class="a b">'):
+        assert main_text.main_text("<article><p>The lake froze.</p></article>" + tag * 100_000) == "The lake froze."
+    assert main_text.main_text("<div>" * 100_000 + "The lake froze.") == "The lake froze."
+
+
+def test_jaccard_signatures_meet_at_every_threshold():
+    """Invented random sets: linked ones share a signature, also where their sizes lie several bands apart."""
+    import pyarrow as pa
+    pick = random.Random(9)
+    for percent in (45, 60, 80):
+        texts = []
+        for _ in range(300):
+            words = [f"w{pick.randrange(10 ** 9)}" for _ in range(pick.randrange(2, 200))]
+            texts += [" ".join(words), " ".join(words[:max(1, -(-len(words) * percent // 100))])]
+        sets = jaccard.ShingleSets(pa.array(texts), 1)
+        found, owner = jaccard.signatures(sets, percent)
+        for i in range(0, len(texts), 2):
+            assert set(found[owner == i]) & set(found[owner == i + 1])
+
+
 def test_empty_tables(spark, docs):
     empty = docs.where("false")
     for result in (substrings.remove_repeated_passages(empty), suffixes.remove_repeated_bytes(empty),
