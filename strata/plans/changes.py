@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import timestamp_literal
 from strata.operators import changes
 from strata.session import ensure_utc, new_work_dir
-from strata.sources.catalog import shared_store
+from strata.sources.catalog import TableStore, shared_store
 from strata.sources.tables import read_table, replace_table
 
 KEY, SEQUENCE, TIEBREAK = "customer_id", "changed_at", "change_id"
@@ -41,11 +41,20 @@ def batch_waves(feed: DataFrame, batch_col: str = "batch_id") -> list[DataFrame]
     return [feed.filter(F.col(batch_col) <= mid), feed.filter(F.col(batch_col) > mid)]
 
 
-def scd2_history(feed: DataFrame) -> DataFrame:
-    return changes.scd2_history(feed, KEY, SEQUENCE, TIEBREAK, TRACKED, UNTRACKED, is_delete()) \
+def scd2_history(feed: DataFrame, tracked: list[str] = TRACKED) -> DataFrame:
+    untracked = [c for c in CONTACT_COLUMNS if c not in tracked]
+    return changes.scd2_history(feed, KEY, SEQUENCE, TIEBREAK, tracked, untracked, is_delete()) \
         .select(*HISTORY_COLUMNS)
 
 
+def retrack_history(store: TableStore, tracked: list[str]) -> DataFrame:
+    """Replace the stored history as if ``tracked`` had always been its tracked columns.
+
+    The retained change log, which stays as it is, has every change needed for that.
+    """
+    return store.write("customer_history", scd2_history(store.read("customer_changes"), tracked), keep_replaced=False)
+
+
 def segment_migration(feed: DataFrame) -> DataFrame:
     """Customers moving between service segments, per month of the move."""
     rows = (feed.distinct()
@@ -134,6 +143,15 @@ def merge_with_delete_job(spark: SparkSession, base: str) -> DataFrame:
     return store.write("customer_contacts", merged)
 
 
+def scd2_tracked_columns_change_job(spark: SparkSession, base: str) -> DataFrame:
+    """A history that tracked addresses, rebuilt to track the service segment alone."""
+    ensure_utc(spark)
+    store = shared_store(spark, "silver")
+    log = store.write("customer_changes", read_table(spark, base, "customer_updates"))
+    store.write("customer_history", scd2_history(log))
+    return retrack_history(store, ["segment"])
+
+
 def segment_migration_job(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     return segment_migration(read_table(spark, base, "customer_updates"))
@@ -177,6 +195,24 @@ SELECT customer_id, email, phone, address, city, state, segment, start_at AS __S
 FROM v QUALIFY NOT first_del
 """
 
+SCD2_TRACKED_COLUMNS_CHANGE_SQL = f"""
+WITH c AS ({_COUNTED_SQL}),
+m AS (
+  SELECT *, operation = 'DELETE' AS del, lag(operation = 'DELETE') OVER w AS prev_del,
+         segment IS NOT DISTINCT FROM lag(segment) OVER w AS same_segment
+  FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY changed_at)),
+b AS (
+  SELECT *, sum(CASE WHEN del OR prev_del IS NULL OR prev_del OR NOT same_segment THEN 1 ELSE 0 END)
+            OVER (PARTITION BY customer_id ORDER BY changed_at ROWS UNBOUNDED PRECEDING) AS grp
+  FROM m),
+l AS (
+  SELECT *, min(changed_at) OVER g AS start_at FROM b WINDOW g AS (PARTITION BY customer_id, grp)
+  QUALIFY row_number() OVER (PARTITION BY customer_id, grp ORDER BY changed_at DESC) = 1),
+v AS (SELECT *, lead(start_at) OVER (PARTITION BY customer_id ORDER BY grp) AS end_at FROM l)
+SELECT customer_id, email, phone, address, city, state, segment, start_at AS __START_AT, end_at AS __END_AT
+FROM v WHERE NOT del
+"""
+
 SNAPSHOT_AS_OF_SQL = f"""
 SELECT customer_id, email, phone, address, city, state, segment FROM ({CDC_SCD2_SQL})
 WHERE __START_AT <= TIMESTAMPTZ '2024-07-01 00:00:00+00'

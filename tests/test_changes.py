@@ -143,3 +143,12 @@ def test_cursor_syncs(spark):
     old = spark.createDataFrame([(1, 1, "P"), (2, 2, "P")], pay)
     src = spark.createDataFrame([(1, 1, "R"), (2, 2, "R"), (3, 2, "P"), (4, 3, "P")], pay)
     assert rows(lending.incremental_append(old, src, "d")) == [(1, 1, "P"), (2, 2, "P"), (4, 3, "P")]
+
+
+def test_retracking_keeps_the_current_customers(spark, data_dir):
+    """A new list of tracked columns changes when versions begin, never what the open ones hold."""
+    from strata.plans import changes as jobs
+    folder = str(data_dir / "sf0.001")
+    before = jobs.cdc_scd2_job(spark, folder).where("__END_AT IS NULL").drop("__START_AT", "__END_AT")
+    after = jobs.scd2_tracked_columns_change_job(spark, folder).where("__END_AT IS NULL").drop("__START_AT", "__END_AT")
+    assert before.count() > 0 and sorted(map(str, before.collect())) == sorted(map(str, after.collect()))

@@ -47,6 +47,7 @@ CASES = [
     (diagnostics.table_inventory_job, diagnostics.TABLE_INVENTORY_SQL),
     (changes.cdc_scd1_job, changes.CDC_SCD1_SQL),
     (changes.cdc_scd2_job, changes.CDC_SCD2_SQL),
+    (changes.scd2_tracked_columns_change_job, changes.SCD2_TRACKED_COLUMNS_CHANGE_SQL),
     (changes.snapshot_as_of_job, changes.SNAPSHOT_AS_OF_SQL),
     (changes.merge_with_delete_job, changes.MERGE_WITH_DELETE_SQL),
     (changes.segment_migration_job, changes.SEGMENT_MIGRATION_SQL),
