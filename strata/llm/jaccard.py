@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from strata.llm.graphs import connected_components, stored
 from strata.llm.hashing import U64, Rolling, Texts, Words, mix, signed, slices, text_batches
 
-#: Elements of the sets that one side of a comparison holds in memory.
+#: Sets on one side of a comparison, which bound its time, and their elements, which bound its memory.
+BLOCK = 2000
 BLOCK_ELEMENTS = 2_000_000
 BAND_GROWTH = 1.5
 SPLITS = 6
@@ -248,7 +249,7 @@ def verified_links(docs: DataFrame, members: DataFrame, n: int, percent: int) ->
 
     ``members`` has one (doc_id, node, n_shingles, component) per node.  Linked
     sets lie in one band of sizes or in neighbouring ones, so a group is split
-    by size first; what still has too many elements for one block is cut into
+    by size first; what still has too many sets or elements for one block is cut into
     blocks, and every pair of blocks is one task.
     """
     step = math.log(100 / percent)
@@ -256,7 +257,7 @@ def verified_links(docs: DataFrame, members: DataFrame, n: int, percent: int) ->
     placed = members.withColumn("band", F.explode(F.array(band, band - 1)))
     sizes = placed.groupBy("component", "band").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("elements"))
     placed = (placed.join(sizes.where("nodes > 1"), ["component", "band"])
-              .withColumn("blocks", F.ceil(F.col("elements") / BLOCK_ELEMENTS).cast("int"))
+              .withColumn("blocks", F.ceil(F.greatest(F.col("nodes") / BLOCK, F.col("elements") / BLOCK_ELEMENTS)).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     tasks = (text_batches(docs).select("doc_id", "text").join(placed, "doc_id")
