@@ -3,11 +3,16 @@
 A text is the set of its distinct word n-grams.  Two sets of similar size that
 reach the wanted similarity differ in at most k elements.  The element domain
 is split into more than k parts by hash, so such sets agree on whole parts:
-each set emits one signature per part (the sum of its hashed elements there)
-and linked sets share at least one.  Sizes are grouped into overlapping bands
-with one k each.  A part without elements says nothing; the number of parts
-leaves room for some, and a set with more of them than that room repeats the
-scheme with another split, as does every set it could only meet there.
+each part has a signature (the sum of the set's hashed elements there) and
+linked sets share at least one.  Sizes are grouped into overlapping bands
+with one k each.  A part without elements says nothing; a set with too few
+filled parts repeats the scheme with another split, as does every set it could
+only meet there.
+
+There are more parts than differences, so linked sets agree on many, and each
+set may leave out as many signatures as it has to spare.  It emits the k + 1
+whose elements are rarest in all texts: passages that many texts share fill
+parts of their own, which would tie unrelated texts together.
 
 Sets that share signatures form candidate groups.  Their members are compared
 exactly, in tasks of bounded size, and only links that join two clusters leave
@@ -35,6 +40,8 @@ BLOCK = 2000
 BLOCK_ELEMENTS = 2_000_000
 BAND_GROWTH = 1.5
 SPLITS = 6
+#: Counters that tell frequent elements from rare ones. They order signatures only; links do not depend on them.
+COUNTERS = 1 << 18
 
 
 class ShingleSets:
@@ -78,11 +85,16 @@ def band_limits(band: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]
     """Largest difference k of linked sets whose smaller one is in a band, and the number of parts."""
     largest = np.floor(BAND_GROWTH ** (band + 1))
     k = np.floor((100 - percent) / percent * largest + 1e-9).astype(np.int64)
-    return k, k + 3 + k // 12
+    return k, k + 3 + k // 4
+
+
+def counter_of(hashes: np.ndarray) -> np.ndarray:
+    """The counter that an element shares with others."""
+    return (mix(hashes) % U64(COUNTERS)).astype(np.int64)
 
 
-def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, index of the text) of all sets with elements."""
+def signatures(sets: ShingleSets, percent: int, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(signature, index of the text) of all sets with elements; ``holders`` has the value of every counter."""
     filled = np.flatnonzero(sets.sizes)
     if not len(filled):
         return np.zeros(0, U64), filled
@@ -93,24 +105,31 @@ def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
     down = [own - step >= lower for step in range(int((own - lower).max()) + 1)]
     text = np.concatenate([filled[reaches] for reaches in down])
     band = np.concatenate([own[reaches] - step for step, reaches in enumerate(down)])
+    frequency = holders[counter_of(sets.hashes)]
     found, owner = [], []
     for split in range(SPLITS):
         k, parts = band_limits(band, percent)
         sizes = sets.sizes[text]
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(sets.offsets[text], sizes)
-        element = mix(sets.hashes[place] + U64(split * 0x9E3779B9 + 1))
+        element, common = mix(sets.hashes[place] + U64(split * 0x9E3779B9 + 1)), frequency[place]
         base = np.cumsum(parts) - parts
         part = (element >> U64(40)).astype(np.int64) % np.repeat(parts, sizes) + np.repeat(base, sizes)
         order = np.argsort(part, kind="stable")
         part, element = part[order], mix(element[order])
         at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        held, total = part[at], np.add.reduceat(element, at)
+        held, total, rarest = part[at], np.add.reduceat(element, at), np.minimum.reduceat(common[order], at)
         entry = np.searchsorted(base, held, side="right") - 1
         tag = mix((band[entry] * SPLITS + split).astype(U64) * U64(1 << 32) + (held - base[entry]).astype(U64))
-        found.append(mix(total ^ tag))
-        owner.append(text[entry])
-        empty = parts - np.bincount(entry, minlength=len(text))
-        again = empty >= parts - k  # linked sets might agree on empty parts alone
+        signature = mix(total ^ tag)
+        # A linked set differs in at most this many parts, so of the others' common order the first ones suffice.
+        differing = np.minimum(k, (100 - percent) * sizes // percent)
+        filled = np.bincount(entry, minlength=len(text))
+        ranked = np.lexsort((signature, rarest, entry))
+        rank = np.arange(len(entry)) - np.repeat(np.cumsum(filled) - filled, filled)
+        emitted = ranked[rank <= differing[entry]]
+        found.append(signature[emitted])
+        owner.append(text[entry[emitted]])
+        again = filled <= differing  # linked sets might agree on empty parts alone
         text, band = text[again], band[again]
         if not len(text):
             break
@@ -200,6 +219,26 @@ def shingle_classes(docs: DataFrame, n: int) -> DataFrame:
     return text_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, node long, n_shingles long")
 
 
+def element_counters(docs: DataFrame, n: int) -> np.ndarray:
+    """How many texts hold the elements of each counter, over all texts.
+
+    A task reports only counters of at least twice its mean, so what is shuffled
+    stays small; the driver receives one number per counter.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches):
+            counts += np.bincount(counter_of(ShingleSets(batch.column("text"), n).hashes), minlength=COUNTERS)
+        high = np.flatnonzero(counts > 2 * counts.mean())
+        yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(counts[high])], ["counter", "texts"])
+
+    rows = text_batches(docs).select("text").mapInArrow(run, "counter long, texts long")
+    total = rows.groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    holders = np.zeros(COUNTERS, np.int64)
+    holders[total.column("counter").to_numpy()] = total.column("texts").to_numpy()
+    return holders
+
+
 def candidate_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges (a, b) between nodes that share a signature.
 
@@ -208,10 +247,12 @@ def candidate_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
     signature's nodes to the first one it sees; the first and last signature of
     every task are then joined across tasks.
     """
+    holders = element_counters(docs, n)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = ShingleSets(batch.column("text"), n)
-            found, text = signatures(sets, percent)
+            found, text = signatures(sets, percent, holders)
             yield pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(signed(sets.nodes[text]))],
                                              ["signature", "node"])
 
@@ -236,8 +277,9 @@ def candidate_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"a": pa.array([int(head)], pa.int64()), "b": pa.array([None], pa.int64()),
                                               "border": pa.array([int(last)], pa.int64())})
 
-    rows = (text_batches(docs).select("text").mapInArrow(emit, "signature long, node long")
-            .repartitionByRange("signature", "node").sortWithinPartitions("signature", "node"))
+    # stored first: finding the ranges reads all rows once more
+    emitted = stored(text_batches(docs).select("text").mapInArrow(emit, "signature long, node long"), "signatures")
+    rows = emitted.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
     found = stored(rows.mapInArrow(link, "a long, b long, border long"), "signature-links")
     borders = found.where("border is not null")
     across = borders.join(borders.groupBy("border").agg(F.min("a").alias("first")), "border")

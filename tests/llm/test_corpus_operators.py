@@ -298,9 +298,10 @@ def test_jaccard_signatures_meet_at_every_threshold():
             words = [f"w{pick.randrange(10 ** 9)}" for _ in range(pick.randrange(2, 200))]
             texts += [" ".join(words), " ".join(words[:max(1, -(-len(words) * percent // 100))])]
         sets = jaccard.ShingleSets(pa.array(texts), 1)
-        found, owner = jaccard.signatures(sets, percent)
-        for i in range(0, len(texts), 2):
-            assert set(found[owner == i]) & set(found[owner == i + 1])
+        for holders in (np.zeros(jaccard.COUNTERS, int), np.array([pick.randrange(9) for _ in range(jaccard.COUNTERS)])):
+            found, owner = jaccard.signatures(sets, percent, holders)
+            for i in range(0, len(texts), 2):
+                assert set(found[owner == i]) & set(found[owner == i + 1])
 
 
 def test_empty_tables(spark, docs):
