@@ -1,17 +1,17 @@
 """Toxicity scores from subword embeddings, trained and applied with numpy.
 
-A text is read in passages of a word or a few.  Each passage is the bag of its
-words' character n-grams (word ends included); the n-gram vectors are averaged
-and go through a linear softmax, and the text scores as its worst passage, so
-one insult in a long text is not averaged away.  Vectors and softmax weights
-are trained together.  Words are never looked up as wholes: a misspelt or
+Words are bags of character n-grams (word ends included).  The n-gram vectors
+of a text's few worst words, each different word counting once, are averaged
+and go through a linear softmax.  So insults in a long text are not averaged
+away, and one odd word does not condemn a text either.  Vectors and softmax
+weights are trained together.  Words are never looked up as wholes: a misspelt or
 inflected insult shares most n-grams, and so most of its score, with known ones.
 
 Training starts from single words (each predicts the label of the texts that
-hold it) and then repeats on the passage that scores highest in every text,
-which is what decides a text's score.
+hold it) and then repeats on the worst words of every text, which are what
+decides a text's score.
 
-Null and empty texts have no passage and score as the softmax's bias alone.
+Null and empty texts have no words and score as the softmax's bias alone.
 Without both labels in the training rows every text scores 0.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.hashing import Texts, Words, slices, text_batches
 
-SIZES = (3, 4, 5)
+SIZES = (3, 4, 5, 8)
 TRAIN_ROWS = 750
 
 
@@ -37,7 +37,7 @@ class ToxicityModel:
 
     grams: np.ndarray
     bias: float
-    passage_words: int
+    worst_words: int
 
 
 def _grams(words: Words, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -78,33 +78,29 @@ def _word_scores(words: Words, grams: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return total, count
 
 
-def _passages(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words of the passages, and how many passages precede each text."""
-    per_text = np.diff(words.offsets)
-    number = -(-per_text // length)
-    offsets = np.concatenate([[0], np.cumsum(number)])
-    inner = np.arange(offsets[-1]) - np.repeat(offsets[:-1], number)
-    return np.repeat(words.offsets[:-1], number) + inner * length, offsets
-
-
-def _logits(words: Words, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passage scores, passage starts and passage offsets of the texts."""
-    starts, offsets = _passages(words, model.passage_words)
-    if not len(starts):
-        return np.zeros(0), starts, offsets
-    total, count = _word_scores(words, model.grams)
-    return np.add.reduceat(total, starts) / np.maximum(1, np.add.reduceat(count, starts)) + model.bias, starts, offsets
+def _worst(score: np.ndarray, text: np.ndarray, number: int) -> np.ndarray:
+    """Positions of the ``number`` highest scores of every text, text by text."""
+    order = np.lexsort((-score, text))
+    first = np.searchsorted(text[order], text[order])
+    return order[np.arange(len(order)) - first < number]
 
 
 def score_texts(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     """The score (0 to 1) of every text of an Arrow column."""
     words = Words(Texts(column))
-    logits, _, offsets = _logits(words, model)
-    worst = np.full(len(column), model.bias)
-    filled = np.diff(offsets) > 0
-    if filled.any():
-        worst[filled] = np.maximum.reduceat(logits, offsets[:-1][filled])
-    return 1 / (1 + np.exp(-worst))
+    logit = np.full(len(column), model.bias)
+    if len(words.starts):
+        total, count = _word_scores(words, model.grams)
+        count = np.maximum(1, count)
+        score = np.round(total / count, 6)  # equal words score alike wherever they stand
+        text = np.repeat(np.arange(len(column)), np.diff(words.offsets))
+        order = np.lexsort((score, text))
+        new = np.append(True, (np.diff(score[order]) != 0) | (np.diff(text[order]) != 0))
+        different = order[new]
+        worst = different[_worst(score[different], text[different], model.worst_words)]
+        held = np.bincount(text[worst], count[worst], len(column))
+        logit += np.bincount(text[worst], total[worst], len(column)) / np.maximum(1, held)
+    return 1 / (1 + np.exp(-logit))
 
 
 class _Trainer:
@@ -139,9 +135,9 @@ class _Trainer:
                 values -= self.rate * slopes / np.sqrt(past)
         self.vectors[used], self.seen[0][used] = vectors, seen
 
-    def model(self, passage_words: int) -> ToxicityModel:
+    def model(self, worst_words: int) -> ToxicityModel:
         way = self.weights[:, 1] - self.weights[:, 0]
-        return ToxicityModel((self.vectors @ way).astype(np.float32), float(self.bias[1] - self.bias[0]), passage_words)
+        return ToxicityModel((self.vectors @ way).astype(np.float32), float(self.bias[1] - self.bias[0]), worst_words)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -175,7 +171,7 @@ class _Vocabulary:
 
 
 def fit_toxicity(texts: list[str | None], toxic: list[int], *, dim: int = 8, buckets: int = 1 << 18,
-                 passage_words: int = 1, rounds: int = 5, rate: float = 0.2, seed: int = 7,
+                 worst_words: int = 3, rounds: int = 5, rate: float = 0.2, seed: int = 7,
                  prior: float | None = None) -> ToxicityModel | None:
     """Train on labelled texts; None when they do not hold both labels and at least one word.
 
@@ -198,21 +194,15 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], *, dim: int = 8, buc
     bag = vocabulary.bags(frequent, np.arange(len(frequent)))
     trainer.fit(bag, bad[frequent] / (bad[frequent] + clean), bad[frequent] + clean, 2 * rounds)
 
-    # Then the passage that decides each text's score.
-    begin, offsets = _passages(words, passage_words)
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    end = np.minimum(begin + passage_words, words.offsets[text + 1])
+    # Then the words that decide each text's score.
+    text = held % len(texts)
     for _ in range(rounds):
-        model = trainer.model(passage_words)
-        sums = np.add.reduceat(model.grams[vocabulary.grams], vocabulary.starts)[vocabulary.of_word]
-        mean = np.add.reduceat(sums, begin) / np.add.reduceat(vocabulary.sizes[vocabulary.of_word], begin)
-        order = np.lexsort([-mean, text])
-        worst = order[np.unique(text[order], return_index=True)[1]]
-        length = (end - begin)[worst]
-        ids = vocabulary.of_word[_ranges(begin[worst], length)]
-        bag = vocabulary.bags(ids, np.repeat(np.arange(len(worst)), length))
-        trainer.fit(bag, target[text[worst]], np.ones(len(worst)), 40)
-    model = trainer.model(passage_words)
+        grams = trainer.model(worst_words).grams
+        score = np.add.reduceat(grams[vocabulary.grams], vocabulary.starts) / vocabulary.sizes
+        worst = _worst(score[word], text, worst_words)
+        known, owner = np.unique(text[worst], return_inverse=True)
+        trainer.fit(vocabulary.bags(word[worst], owner), target[known], np.ones(len(known)), 40)
+    model = trainer.model(worst_words)
     if prior is None:
         return model
     shift = np.log(prior / (1 - prior)) - np.log(target.mean() / (1 - target.mean()))
