@@ -304,6 +304,17 @@ def test_jaccard_signatures_meet_at_every_threshold():
                 assert set(found[owner == i]) & set(found[owner == i + 1])
 
 
+def test_a_shared_passage_does_not_tie_long_texts_together():
+    """Invented long texts around one passage: few of them share a signature."""
+    import pyarrow as pa
+    pick = random.Random(5)
+    passage = [f"p{i}" for i in range(50)]
+    texts = [" ".join([f"w{pick.randrange(10 ** 9)}" for _ in range(3000)] + passage) for _ in range(60)]
+    found, owner = jaccard.signatures(jaccard.ShingleSets(pa.array(texts), 5), 80, np.zeros(jaccard.COUNTERS, int))
+    holders = collections.Counter(found[np.unique(np.stack([found.view(np.int64), owner]), axis=1, return_index=True)[1]])
+    assert sum(n - 1 for n in holders.values()) <= 10
+
+
 def test_empty_tables(spark, docs):
     empty = docs.where("false")
     for result in (substrings.remove_repeated_passages(empty), suffixes.remove_repeated_bytes(empty),
