@@ -11,11 +11,13 @@ from strata.session import ensure_utc, new_work_dir
 from strata.sources.tables import read_table
 
 MIN_FILES = 8
+#: A task sorts all rows of its file, which take several times their stored size in memory.
+SORTED_FILE_BYTES = 32 * 1024 * 1024
 
 
 def rewrite_files(df: DataFrame) -> int:
-    """Files for a rewrite: by stored size, and at least ``MIN_FILES``."""
-    return max(layout.files_for(layout.stored_bytes(df)), MIN_FILES)
+    """Files for a sorted rewrite: by stored size, and at least ``MIN_FILES``."""
+    return max(layout.files_for(layout.stored_bytes(df), SORTED_FILE_BYTES), MIN_FILES)
 
 
 def cluster_report(clustered: DataFrame, key: str) -> DataFrame:

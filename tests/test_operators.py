@@ -78,3 +78,9 @@ def test_column_profile(spark):
     assert (prof["x"]["null_count"], prof["x"]["distinct_count"], prof["x"]["min_value"],
             prof["x"]["max_value"]) == (1, 2, "1", "3")
     assert (prof["s"]["distinct_count"], prof["s"]["min_value"]) == (2, "a")
+
+
+def test_sorted_rewrites_have_more_files_for_larger_tables(spark, monkeypatch):
+    from strata.plans import layout_jobs
+    monkeypatch.setattr(layout_jobs.layout, "stored_bytes", lambda df: 1 << 30)
+    assert layout_jobs.rewrite_files(spark.range(1)) == 32
