@@ -1,7 +1,10 @@
-"""Streams that arrive as deliveries, one micro-batch each, with a result per delivery.
+"""Streams that arrive as deliveries, with a result per delivery.
 
-Every result is stored under its batch id, so a delivery that is read again
-after a failure replaces what it had left behind.
+A micro-batch holds one or more whole deliveries, so many small ones cost no
+more than a few large ones.  They are judged in the order of their labels, as
+if they had come one at a time.  Every result is stored under its batch id, so
+deliveries that are read again after a failure replace what they had left
+behind.
 """
 
 from __future__ import annotations
@@ -11,26 +14,50 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.quality import DROP, Rule, check_fail_rules, keep_passing, passes
+from strata.operators.quality import DROP, FAIL, Rule, check_fail_rules, keep_passing, passes
+from strata.sources.files import path_exists
 from strata.streaming.runner import run_stream
 
 
+def _place(label: Column) -> Column:
+    """A delivery's label as a value that is never NULL itself and sorts a NULL label first."""
+    return F.struct(label.alias("delivery"))
+
+
 def deliver_checked(stream: DataFrame, rules: list[Rule], delivery: Column, run_number: int, root: str) -> None:
     """Write deliveries to ``root``/data until one breaks a fail rule, which raises before any of its rows is written.
 
-    The failed delivery stays unread in the checkpoint.  The next run starts
-    with it and may bring other rules.  ``root``/report has a row per delivery:
-    the run that completed it, and the rows received and written.
+    The checkpoint stays before the micro-batch of the failed delivery.  The
+    next run, with a higher number, starts with that delivery and may bring
+    other rules.  ``root``/report has a row per delivery: the run that completed
+    it, and the rows received and written.
     """
     kept = reduce(lambda a, b: a & b, [passes(r) for r in rules if r.action == DROP], F.lit(True))
+    broken = reduce(lambda a, b: a | b, [~passes(r) for r in rules if r.action == FAIL], F.lit(False))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        check_fail_rules(batch, rules)
-        keep_passing(batch, rules).write.mode("overwrite").parquet(f"{root}/data/batch={batch_id}")
-        (batch.groupBy(delivery.alias("delivery"))
-         .agg(F.lit(run_number).alias("run_number"), F.count(F.lit(1)).alias("rows_received"),
-              F.count_if(kept).alias("rows_written"))
-         .write.mode("overwrite").parquet(f"{root}/report/batch={batch_id}"))
+        place, reports = _place(delivery), f"{root}/report/batch={batch_id}"
+        if path_exists(batch.sparkSession, reports):  # a run stopped within this micro-batch
+            earlier = batch.sparkSession.read.parquet(reports).where(F.col("run") < run_number)
+            done = earlier.agg(F.max(_place(F.col("delivery")))).first()[0]
+            if done:
+                batch = batch.where(place > _place(F.lit(done["delivery"])))
+        report = (batch.groupBy(delivery.alias("delivery"))
+                  .agg(F.lit(run_number).alias("run_number"), F.count(F.lit(1)).alias("rows_received"),
+                       F.count_if(kept).alias("rows_written"), F.count_if(broken).alias("broken"))).persist()
+        try:
+            failed = report.where("broken > 0").agg(F.min(_place(F.col("delivery")))).first()[0]
+            complete, passed = batch, report.drop("broken")
+            if failed:
+                stop = _place(F.lit(failed["delivery"]))
+                complete, passed = batch.where(place < stop), passed.where(_place(F.col("delivery")) < stop)
+            if not passed.isEmpty():
+                keep_passing(complete, rules).write.mode("overwrite").parquet(f"{root}/data/batch={batch_id}/run={run_number}")
+                passed.write.mode("overwrite").parquet(f"{reports}/run={run_number}")
+            if failed:
+                check_fail_rules(batch.where(place == stop), rules)
+        finally:
+            report.unpersist()
 
     run_stream(stream, f"{root}/_checkpoint", foreach_batch=deliver)
 

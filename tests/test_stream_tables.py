@@ -124,3 +124,31 @@ def test_late_rows_are_those_before_the_carried_watermark(spark, scratch):
             counts = deliveries.count_late_rows(stream, "t", "3 days", f"{scratch}/{name}-out")
         found = {r.event_date.day: (r.rows_received, r.rows_dropped) for r in counts.collect()}
         assert found == {1: (1, 0), 10: (1, 0), 7: (1, 0), 6: (2, 2), 21: (1, 0), 17: (1, 1), 18: (1, 0)}
+
+
+@pytest.mark.parametrize("at_once", [1, 2, 9])
+def test_deliveries_of_one_micro_batch_count_one_after_the_other(spark, scratch, at_once):
+    days = {None: [1, 2], "01": [30, 10], "02": [26, 27, None], "03": [28, 23], "04": [40, 27]}
+    schema = "id long, month string, t timestamp"
+    for month, found in days.items():
+        rows = [(d, month, d and START + dt.timedelta(days=d)) for d in found]
+        land(spark, rows, schema, f"{scratch}/in")
+
+    def stream():
+        return stream_format(spark, "parquet", f"{scratch}/in", spark.createDataFrame([], schema).schema, at_once)
+
+    with pytest.raises(StreamingQueryException, match="has_id"):
+        deliveries.deliver_checked(stream(), [Rule("has_id", "id IS NOT NULL", FAIL)], F.col("month"), 1, f"{scratch}/t")
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t/data").collect()) == [1, 2, 10, 30]
+    deliveries.deliver_checked(stream(), [Rule("has_id", "id IS NOT NULL", DROP)], F.col("month"), 2, f"{scratch}/t")
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t/data").collect()) == [1, 2, 10, 23, 26, 27, 27, 28, 30, 40]
+    report = spark.read.parquet(f"{scratch}/t/report").select("delivery", "run_number", "rows_received", "rows_written")
+    assert set(map(tuple, report.collect())) == {(None, 1, 2, 2), ("01", 1, 2, 2), ("02", 2, 3, 2), ("03", 2, 2, 2), ("04", 2, 2, 2)}
+
+
+def test_many_small_deliveries_take_one_micro_batch(spark, scratch):
+    spark.range(40).withColumn("month", F.col("id")).repartition(40, "month").write.parquet(f"{scratch}/in")
+    stream = stream_format(spark, "parquet", f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema)
+    deliveries.deliver_checked(stream, [Rule("has_id", "id IS NOT NULL", FAIL)], F.col("month"), 1, f"{scratch}/t")
+    report = spark.read.parquet(f"{scratch}/t/report")
+    assert (report.count(), report.select("batch").distinct().count()) == (40, 1)
