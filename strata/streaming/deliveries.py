@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.quality import DROP, FAIL, Rule, check_fail_rules, keep_passing, passes
@@ -62,25 +62,32 @@ def deliver_checked(stream: DataFrame, rules: list[Rule], delivery: Column, run_
     run_stream(stream, f"{root}/_checkpoint", foreach_batch=deliver)
 
 
-def count_late_rows(stream: DataFrame, event_time: str, delay: str, root: str) -> DataFrame:
+def count_late_rows(stream: DataFrame, event_time: str, delay: str, root: str, delivery: Column | None = None) -> DataFrame:
     """(event_date, rows_received, rows_dropped): what a watermark of ``delay`` drops, exactly.
 
     While a delivery is read, the watermark is the greatest event time of all
     earlier deliveries minus ``delay``; rows before it are dropped, rows equal
     to it are kept.  The greatest event time of each delivery is stored, so the
-    watermark carries over from run to run.
+    watermark carries over from run to run.  Without a ``delivery`` label each
+    micro-batch is one delivery.
     """
     spark = stream.sparkSession
+    place = _place(F.lit(0) if delivery is None else delivery)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         marks = f"{root}/marks"
-        rows = batch.where(F.col(event_time).isNotNull())
-        rows.agg(F.max(event_time).alias("latest")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
-        watermark = (spark.read.parquet(marks).where(F.col("batch") < batch_id)
-                     .agg((F.max("latest") - F.expr(f"INTERVAL {delay}")).alias("watermark")).first()["watermark"])
-        late = F.col(event_time) < F.lit(watermark) if watermark else F.lit(False)
-        (rows.groupBy(F.to_date(event_time).alias("event_date"))
-         .agg(F.count(F.lit(1)).alias("rows_received"), F.count_if(late).alias("rows_dropped"))
+        rows = batch.where(F.col(event_time).isNotNull()).select(place.alias("place"), event_time)
+        (rows.groupBy("place").agg(F.max(event_time).alias("latest"))
+         .write.mode("overwrite").parquet(f"{marks}/batch={batch_id}"))
+        stored = spark.read.parquet(marks)
+        before = stored.where(F.col("batch") < batch_id).agg(F.max("latest").alias("before"))
+        # one row per delivery of the micro-batch
+        earlier = F.max("latest").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+        watermarks = (stored.where(F.col("batch") == batch_id).withColumn("earlier", earlier).crossJoin(before)
+                      .select("place", (F.greatest("earlier", "before") - F.expr(f"INTERVAL {delay}")).alias("watermark")))
+        (rows.join(F.broadcast(watermarks), "place").groupBy(F.to_date(event_time).alias("event_date"))
+         .agg(F.count(F.lit(1)).alias("rows_received"),
+              F.count_if(F.col(event_time) < F.col("watermark")).alias("rows_dropped"))
          .write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}"))
 
     run_stream(stream, f"{root}/_checkpoint", foreach_batch=count)

@@ -145,6 +145,11 @@ def test_deliveries_of_one_micro_batch_count_one_after_the_other(spark, scratch,
     report = spark.read.parquet(f"{scratch}/t/report").select("delivery", "run_number", "rows_received", "rows_written")
     assert set(map(tuple, report.collect())) == {(None, 1, 2, 2), ("01", 1, 2, 2), ("02", 2, 3, 2), ("03", 2, 2, 2), ("04", 2, 2, 2)}
 
+    counts = deliveries.count_late_rows(stream(), "t", "3 days", f"{scratch}/late", F.col("month"))
+    assert sum(r.rows_received for r in counts.collect()) == 10
+    dropped = {r.event_date: r.rows_dropped for r in counts.collect() if r.rows_dropped}
+    assert dropped == {(START + dt.timedelta(days=d)).date(): 1 for d in (23, 26)}
+
 
 def test_many_small_deliveries_take_one_micro_batch(spark, scratch):
     spark.range(40).withColumn("month", F.col("id")).repartition(40, "month").write.parquet(f"{scratch}/in")
