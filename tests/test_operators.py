@@ -3,7 +3,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import audits, joins, layout, quality, ranking
+from strata.operators import audits, changes, joins, layout, quality, ranking
+from strata.plans import reports
 from strata.sources.catalog import TableStore
 
 
@@ -84,3 +85,14 @@ def test_sorted_rewrites_have_more_files_for_larger_tables(spark, monkeypatch):
     from strata.plans import layout_jobs
     monkeypatch.setattr(layout_jobs.layout, "stored_bytes", lambda df: 1 << 30)
     assert layout_jobs.rewrite_files(spark.range(1)) == 32
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_rows_join_on_their_keys_without_another_shuffle(spark):
+    rows = spark.range(30).select((F.col("id") % 7).alias("k"), F.col("id").alias("at"), F.lit("x").alias("v"))
+    latest = changes.latest_per_key(rows, ["k"], ["at"])
+    assert {r["k"]: r["at"] for r in latest.collect()} == {k: max(range(k, 30, 7)) for k in range(7)}
+    assert plan_of(latest.join(spark.range(9).hint("merge"), F.col("k") == F.col("id"))).count("Exchange hashpartitioning") == 2
