@@ -13,11 +13,14 @@ from strata.sources.tables import read_table
 MIN_FILES = 8
 #: A task sorts all rows of its file, which take several times their stored size in memory.
 SORTED_FILE_BYTES = 32 * 1024 * 1024
+#: Rows that repeat each other take little room in a file, but not in memory.
+SORTED_FILE_ROWS = 1_000_000
 
 
 def rewrite_files(df: DataFrame) -> int:
-    """Files for a sorted rewrite: by stored size, and at least ``MIN_FILES``."""
-    return max(layout.files_for(layout.stored_bytes(df), SORTED_FILE_BYTES), MIN_FILES)
+    """Files for a sorted rewrite: by stored size and by rows, and at least ``MIN_FILES``."""
+    return max(layout.files_for(layout.stored_bytes(df), SORTED_FILE_BYTES),
+               layout.files_for(df.count(), SORTED_FILE_ROWS), MIN_FILES)
 
 
 def cluster_report(clustered: DataFrame, key: str) -> DataFrame:

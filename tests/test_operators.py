@@ -87,6 +87,12 @@ def test_sorted_rewrites_have_more_files_for_larger_tables(spark, monkeypatch):
     assert layout_jobs.rewrite_files(spark.range(1)) == 32
 
 
+def test_sorted_rewrites_have_more_files_for_rows_that_compress_well(spark, monkeypatch):
+    from strata.plans import layout_jobs
+    monkeypatch.setattr(layout_jobs.layout, "stored_bytes", lambda df: 1)
+    assert layout_jobs.rewrite_files(spark.range(9_500_000)) == 10
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -96,3 +102,11 @@ def test_latest_rows_join_on_their_keys_without_another_shuffle(spark):
     latest = changes.latest_per_key(rows, ["k"], ["at"])
     assert {r["k"]: r["at"] for r in latest.collect()} == {k: max(range(k, 30, 7)) for k in range(7)}
     assert plan_of(latest.join(spark.range(9).hint("merge"), F.col("k") == F.col("id"))).count("Exchange hashpartitioning") == 2
+
+
+def test_zorder_splits_rows_that_share_a_code(spark, scratch):
+    """One far outlier leaves all other rows with the same code."""
+    df = spark.range(4000).select(F.when(F.col("id") == 0, 1 << 50).otherwise(F.col("id") % 5).alias("a"), "id", F.lit(1).alias("b"))
+    files = layout.file_ranges(layout.zorder(df, ["a", "b"], f"{scratch}/outlier", 8), ["a"]).collect()
+    assert sum(r["row_count"] for r in files) == 4000
+    assert max(r["row_count"] for r in files) < 1000
