@@ -110,3 +110,18 @@ def test_zorder_splits_rows_that_share_a_code(spark, scratch):
     files = layout.file_ranges(layout.zorder(df, ["a", "b"], f"{scratch}/outlier", 8), ["a"]).collect()
     assert sum(r["row_count"] for r in files) == 4000
     assert max(r["row_count"] for r in files) < 1000
+
+
+def test_tables_are_compared_as_multisets_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        seen.add(1)
+        return value
+
+    rows = spark.range(50).select(F.udf(noted, "long")(F.col("id") % 9).alias("a"))
+    assert layout.multiset_equal(rows, spark.range(50).selectExpr("id % 9 AS a"))
+    assert seen.value == 50
+    ones, nulls = spark.range(3).selectExpr("1L AS a"), spark.range(3).selectExpr("CAST(NULL AS BIGINT) AS a")
+    assert layout.multiset_equal(nulls, nulls) and not layout.multiset_equal(ones, nulls)
+    assert not layout.multiset_equal(ones, ones.limit(2)) and not layout.multiset_equal(ones.limit(2), ones)
