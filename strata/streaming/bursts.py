@@ -68,4 +68,5 @@ def watch_bursts(stream: DataFrame, root: str, processing_time: str | None = Non
         accounts = cells.where(F.col("batch") == batch_id).select("account_id").distinct()
         burst_table(spark, root).write(batch_id, accounts, merge_cells(cells.join(accounts, "account_id", "left_semi")))
 
-    return run_stream(stream, f"{root}/_checkpoint", foreach_batch=watch, processing_time=processing_time)
+    needed = stream.select("transaction_id", "account_id", "amount", "event_time", "received_at")
+    return run_stream(needed, f"{root}/_checkpoint", foreach_batch=watch, processing_time=processing_time)

@@ -157,3 +157,10 @@ def test_many_small_deliveries_take_one_micro_batch(spark, scratch):
     deliveries.deliver_checked(stream, [Rule("has_id", "id IS NOT NULL", FAIL)], F.col("month"), 1, f"{scratch}/t")
     report = spark.read.parquet(f"{scratch}/t/report")
     assert (report.count(), report.select("batch").distinct().count()) == (40, 1)
+
+
+def test_bursts_store_only_the_columns_they_need(spark, scratch):
+    land(spark, [(1, 7, -1.0, START, START, "memo")], TRANSACTIONS + ", description string", f"{scratch}/in")
+    stream = stream_format(spark, "parquet", f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema)
+    bursts.watch_bursts(stream, f"{scratch}/out")
+    assert "description" not in spark.read.parquet(f"{scratch}/out/first").columns
