@@ -14,11 +14,15 @@ from strata.functions.dates import parse_event_time
 from strata.functions.money import MONEY, cents, half_up_quotient_sql, money_avg, money_sum, money_sum_where
 from strata.functions.text import clean_upper
 from strata.operators.joins import lookup_join
+from strata.operators.layout import tasks_for
 from strata.operators.ranking import global_position, top_k
 from strata.plans import gold, silver
 from strata.session import ensure_utc
 from strata.sources.tables import read_table
 
+#: Whole transactions that one task of the duplicate audit tells apart in memory.
+AUDITED_ROWS_PER_TASK = 250_000
+
 
 def regional_volume(summary: DataFrame) -> DataFrame:
     """Regions by transaction count, busiest first.
@@ -255,23 +259,19 @@ def late_arrival_report(transactions: DataFrame) -> DataFrame:
 def duplicate_transaction_audit(transactions: DataFrame) -> DataFrame:
     """Counts of repeated deliveries and corrections in the feed."""
     cols = transactions.columns
-    distinct_rows = transactions.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    per_id = (distinct_rows.filter(F.col("transaction_id").isNotNull())
-              .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("__versions")))
-    row_stats = distinct_rows.agg(
-        F.sum("__copies").alias("total_rows"),
-        F.coalesce(F.sum(F.when(F.col("transaction_id").isNull(), F.col("__copies"))),
-                   F.lit(0)).alias("null_ids"),
-        F.count(F.lit(1)).alias("__distinct_rows"))
-    id_stats = per_id.agg(F.count(F.lit(1)).alias("distinct_ids"),
-                          F.count_if(F.col("__versions") >= 2).alias("corrected_ids"))
-    out = row_stats.crossJoin(id_stats)
-    return out.select(
-        F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-        F.col("null_ids").cast("bigint"),
-        F.col("distinct_ids").cast("bigint"),
-        (F.coalesce("total_rows", F.lit(0)) - F.col("__distinct_rows")).cast("bigint").alias("exact_copy_rows"),
-        F.col("corrected_ids").cast("bigint"))
+    # all rows of an id meet in one task; rows without an id are spread over all tasks
+    place = F.coalesce(F.col("transaction_id"), F.xxhash64(*cols)).alias("__place")
+    per_id = (transactions.select(place, *cols).repartition(tasks_for(transactions, AUDITED_ROWS_PER_TASK), "__place")
+              .groupBy("__place", *cols).agg(F.count(F.lit(1)).alias("__copies"))
+              .groupBy("__place", "transaction_id")
+              .agg(F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__versions")))
+    known = F.col("transaction_id").isNotNull()
+    return per_id.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.when(~known, F.col("__rows"))), F.lit(0)).alias("null_ids"),
+        F.count_if(known).alias("distinct_ids"),
+        F.coalesce(F.sum(F.col("__rows") - F.col("__versions")), F.lit(0)).alias("exact_copy_rows"),
+        F.count_if(known & (F.col("__versions") >= 2)).alias("corrected_ids"))
 
 
 # ---- jobs over a feed folder -------------------------------------------------

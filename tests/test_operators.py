@@ -125,3 +125,12 @@ def test_tables_are_compared_as_multisets_in_one_pass(spark):
     ones, nulls = spark.range(3).selectExpr("1L AS a"), spark.range(3).selectExpr("CAST(NULL AS BIGINT) AS a")
     assert layout.multiset_equal(nulls, nulls) and not layout.multiset_equal(ones, nulls)
     assert not layout.multiset_equal(ones, ones.limit(2)) and not layout.multiset_equal(ones.limit(2), ones)
+
+
+def test_duplicate_audit_shuffles_whole_rows_once(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (None, "a"), (None, "a"), (None, "b")]
+    audit = reports.duplicate_transaction_audit(spark.createDataFrame(rows, "transaction_id long, memo string"))
+    assert tuple(audit.first()) == (8, 3, 2, 3, 1)
+    assert plan_of(audit).count("Exchange hashpartitioning") == 1
+    empty = reports.duplicate_transaction_audit(spark.createDataFrame([], "transaction_id long, memo string"))
+    assert tuple(empty.first()) == (0, 0, 0, 0, 0)
