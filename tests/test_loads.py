@@ -1,9 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources import loads
 from strata.sources.catalog import TableStore
-from strata.sources.files import CSV_WRITE_OPTIONS, folder_status
+from strata.sources.files import CSV_WRITE_OPTIONS, folder_status, read_csv_folder
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
 
@@ -30,6 +31,18 @@ def test_copy_into_loads_each_file_once(spark, scratch):
     assert sorted(r["id"] for r in loads.copied_rows(spark, f"{scratch}/t").collect()) == [1, 2, 3]
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    rows = spark.range(40).select("id", F.lit("a").alias("v"), F.col("id").alias("folder"))
+    rows.coalesce(1).write.options(**CSV_WRITE_OPTIONS).partitionBy("folder").csv(f"{scratch}/in")
+    spark.sparkContext.setJobGroup("listing", "lists forty folders")
+    landed = read_csv_folder(spark, f"{scratch}/in", SCHEMA)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) < 40
+    assert landed.count() == 40
+
+
 def test_a_load_that_breaks_off_is_not_repeated(spark, scratch, monkeypatch):
     land(spark, [(1, "a")], f"{scratch}/in")
     loads.copy_into(spark, f"{scratch}/in", f"{scratch}/t", SCHEMA)
