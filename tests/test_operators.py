@@ -134,3 +134,10 @@ def test_duplicate_audit_shuffles_whole_rows_once(spark):
     assert plan_of(audit).count("Exchange hashpartitioning") == 1
     empty = reports.duplicate_transaction_audit(spark.createDataFrame([], "transaction_id long, memo string"))
     assert tuple(empty.first()) == (0, 0, 0, 0, 0)
+
+
+def test_profile_shuffles_single_values_not_rows(spark):
+    df = spark.createDataFrame([(1, "a", 0.5), (1, "A", None), (None, "a ", 0.5)], "k long, t string, x double")
+    prof = audits.column_profile(df)
+    assert {r["column_name"]: r["distinct_count"] for r in prof.collect()} == {"k": 1, "t": 3, "x": 1}
+    assert "Expand" not in prof._jdf.queryExecution().optimizedPlan().toString()
