@@ -31,6 +31,20 @@ def test_copy_into_loads_each_file_once(spark, scratch):
     assert sorted(r["id"] for r in loads.copied_rows(spark, f"{scratch}/t").collect()) == [1, 2, 3]
 
 
+def test_rows_are_counted_from_the_stored_table(spark, scratch, monkeypatch):
+    land(spark, [(1, "a"), (2, "b")], f"{scratch}/in")
+    plans, record = [], loads.record_files
+
+    def watched(spark, registry, paths, per_file, load_id):
+        plans.append(per_file._jdf.queryExecution().optimizedPlan().toString())
+        return record(spark, registry, paths, per_file, load_id)
+
+    monkeypatch.setattr(loads, "record_files", watched)
+    assert loads.copy_into(spark, f"{scratch}/in", f"{scratch}/t", SCHEMA) == (1, 2)
+    assert "csv" not in plans[0]
+    assert loads.copied_rows(spark, f"{scratch}/t").columns == ["id", "v"]
+
+
 def test_many_folders_are_listed_in_few_tasks(spark, scratch):
     rows = spark.range(40).select("id", F.lit("a").alias("v"), F.col("id").alias("folder"))
     rows.coalesce(1).write.options(**CSV_WRITE_OPTIONS).partitionBy("folder").csv(f"{scratch}/in")
