@@ -10,10 +10,11 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strata.llm import (byte_bpe, jaccard, main_text, packing, quality, substrings, suffixes, token_files, toxicity,
-                        vector_pairs)
+from strata.llm import (byte_bpe, jaccard, main_text, packing, quality, substrings, suffixes, token_files, tokens,
+                        toxicity, vector_pairs)
 from strata.session import build_session, new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +150,30 @@ def library_ids(rows, name, end):
     return [(d, np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4")) for d, t in rows]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_encode_as_in_their_text(name):
+    from tokenizers import Tokenizer
+
+    # parts invented for the test: contractions, composing marks, white space of all kinds, other scripts
+    parts = ["a", "the", "S", "É", "ß", "÷", "ł", "Σ", "İ", "H", "\u0331", "\u0301", "'", "'s", "’", " ", "  ", "\n", "\n\n",
+             "\t", "\r\n", "\xa0", "\u3000", "\u2003", "\x85", ".", "%%", "12", "½", "привет", "漢字", "😀", "=", "\u0338", "\x1c"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 20))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / name))
+    memory = tokens.library_memory(tokens.read_definition(None, name).decode(), "<u4")
+    assert [x.tolist() for x in memory.ids(pa.array(texts))] == [
+        x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_frequent_pieces_are_encoded_once(monkeypatch):
+    encoded = []
+    memory = tokens.PieceMemory(lambda pieces: encoded.extend(pieces) or [b"\1\0"] * len(pieces), "uint16")
+    monkeypatch.setattr(tokens, "MEMORY_PIECES", 3)
+    for number in range(9):
+        assert len(memory.ids(pa.array([f"the new{'xyz'[number % 3] * number}, the", None]))[0]) == 4
+    assert encoded.count(" the") == encoded.count("the") == encoded.count(",") == 1
+
+
 def test_token_files_read_back(spark, docs, rows):
     manifest = token_files.write_token_files(docs, new_work_dir(spark, "test-tokens"), length=64)
     result = sorted(token_files.read_token_files(manifest).collect(), key=lambda r: r.start)
