@@ -184,6 +184,13 @@ def test_token_files_read_back(spark, docs, rows):
     assert ids == sorted(ids)
 
 
+def test_token_files_mark_padding_with_a_bit(spark, docs):
+    file = token_files.write_token_files(docs.limit(20), new_work_dir(spark, "test-bits"), length=64).first()
+    with pa.memory_map(file.path.removeprefix("file:") + ".arrow") as source:
+        batch = pa.ipc.open_file(source).get_batch(0)
+        assert batch["mask"].flatten().nbytes * 16 == batch["ids"].flatten().nbytes
+
+
 def test_packing_places_every_id_once(docs, rows):
     result = packing.pack_documents(docs, capacity=256, docs_per_group=30).collect()
     expected = collections.Counter()
