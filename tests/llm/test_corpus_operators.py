@@ -150,6 +150,19 @@ def library_ids(rows, name, end):
     return [(d, np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4")) for d, t in rows]
 
 
+def test_many_pieces_are_merged_together(monkeypatch):
+    content = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
+    bpe, looked = byte_bpe.codec(content), []
+    lowest = byte_bpe.RankQueue.lowest
+    monkeypatch.setattr(byte_bpe.RankQueue, "lowest", lambda queue: looked.append(lowest(queue)) or looked[-1])
+    pieces = [b" thonlyren", b"", b"xq" * 40, b" the"]
+    alone = [bpe.merge([piece])[0].tolist() for piece in pieces]
+    searches = len(looked)
+    ids, ends = bpe.merge(pieces * 50)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == alone * 50
+    assert len(looked) <= 2 * searches
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_as_in_their_text(name):
     from tokenizers import Tokenizer
